@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import activity, companions, itineraries
-from wayfare.sources.tables import read_legs, read_passengers
+from wayfare.operators import activity, calendar, companions, itineraries, quality, records, routes
+from wayfare.sources.tables import read_legs, read_passenger_updates, read_passengers
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +121,125 @@ def longest_run_distinct_countries(spark: SparkSession, tables_dir: str) -> Data
 
 def longest_run_avoiding_each_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_avoiding_each_country(_legs(spark, tables_dir))
+
+
+# Calendar.
+
+
+def passenger_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.passenger_tenure(_legs(spark, tables_dir))
+
+
+def new_passengers_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.new_passengers_per_month(_legs(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.cohort_retention(_legs(spark, tables_dir))
+
+
+def month_over_month_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.month_over_month_flights(_legs(spark, tables_dir))
+
+
+def rolling_90_day_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.rolling_legs(_legs(spark, tables_dir), days=90)
+
+
+def passenger_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.passenger_trips(_legs(spark, tables_dir), max_gap_days=3)
+
+
+def longest_monthly_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.longest_monthly_streak(_legs(spark, tables_dir))
+
+
+def monthly_active_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar.monthly_active_passengers(_legs(spark, tables_dir))
+
+
+# Flights and routes.
+
+
+def flight_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.flight_loads(_legs(spark, tables_dir))
+
+
+def largest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.largest_flights(_legs(spark, tables_dir), n=100)
+
+
+def flight_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.flight_variants(_legs(spark, tables_dir))
+
+
+def route_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_traffic(_legs(spark, tables_dir))
+
+
+def country_arrivals_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_arrivals_per_month(_legs(spark, tables_dir))
+
+
+def top_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.top_routes_per_month(_legs(spark, tables_dir), k=5)
+
+
+def country_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_reachability(_legs(spark, tables_dir), start="uk")
+
+
+# Data quality and cleaning.
+
+
+def validate_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_legs(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def orphan_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_legs(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def passengers_without_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.passengers_without_legs(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+def duplicate_leg_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_leg_rows(_legs(spark, tables_dir))
+
+
+def standardize_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.standardize_legs(_legs(spark, tables_dir))
+
+
+def legs_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.legs_in_date_range(_legs(spark, tables_dir), "2017-01-01", "2017-12-31")
+
+
+# Passenger records.
+
+
+def apply_passenger_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.apply_passenger_updates(read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir))
+
+
+def passengers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.passengers_as_of(
+        read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir), "2018-01-01 00:00:00"
+    )
+
+
+def passenger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.passenger_history(read_passenger_updates(spark, tables_dir))
+
+
+def duplicate_passenger_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.duplicate_passenger_ids(read_passengers(spark, tables_dir))
+
+
+def same_name_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.same_name_passengers(read_passengers(spark, tables_dir))
+
+
+def age_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.age_gender_profile(_legs(spark, tables_dir), read_passengers(spark, tables_dir))

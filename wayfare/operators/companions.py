@@ -264,32 +264,36 @@ def companion_edges(legs: DataFrame, more_than: int = 3, *, bucket_size: int = D
     return counts.select(F.col("passenger_id_1").alias("src"), F.col("passenger_id_2").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Smallest member id of every node's connected component, by label propagation.
 
     Each round a node takes the smallest label among itself and its
     neighbours, then jumps to its label's label, which roughly halves the
     remaining distance.  Labels are reliably checkpointed to the cluster's
-    checkpoint folder every ``checkpoint_every`` rounds so lineage stays short
-    and a lost executor does not replay earlier rounds.  Stops when a round
-    changes nothing.  Returns ``node``, ``label``.
+    checkpoint folder every round, so lineage stays short and a lost executor
+    does not replay earlier rounds.  Stops when a round changes nothing.
+    Returns ``node``, ``label``.
     """
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
     both = both.checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for i in range(max_iterations):
+    for _ in range(max_iterations):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        proposed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        proposed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
         jumped = (
-            proposed.alias("p")
-            .join(proposed.alias("q"), F.col("p.label") == F.col("q.node"), "left")
-            .select(F.col("p.node").alias("node"), F.least(F.col("p.label"), F.coalesce(F.col("q.label"), F.col("p.label"))).alias("label"))
+            proposed.join(hop, "label", "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
+            .checkpoint()
+        )
+        changed = (
+            jumped.join(labels.withColumnRenamed("label", "old"), "node")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
         )
-        if (i + 1) % checkpoint_every == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
             break
