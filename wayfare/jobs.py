@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import activity, calendar, companions, itineraries, quality, records, routes
-from wayfare.sources.tables import read_legs, read_passenger_updates, read_passengers
+from wayfare.plans import export, ingest, reports
+from wayfare.session import new_output_dir
+from wayfare.sources import feeds
+from wayfare.sources.tables import read_feed_lines, read_legs, read_passenger_updates, read_passengers
 
 
 def _legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,3 +246,58 @@ def same_name_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def age_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.age_gender_profile(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
+# Landed feed files.
+
+
+def load_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.load_flight_files(read_feed_lines(spark, tables_dir))
+
+
+def load_passenger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.load_passenger_files(read_feed_lines(spark, tables_dir))
+
+
+def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.quarantine_feed_lines(read_feed_lines(spark, tables_dir))
+
+
+def feed_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_delivery_audit(read_feed_lines(spark, tables_dir))
+
+
+def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.late_feed_rows(read_feed_lines(spark, tables_dir), max_days=62)
+
+
+# Jobs that write tables; each run writes under a fresh folder of the shared
+# checkpoint location and returns what it wrote, read back.
+
+
+def ingest_flight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "flight-feed")
+    ingest.ingest_flight_feed(spark, read_feed_lines(spark, tables_dir), out)
+    return ingest.ingested_rows(spark, out, ingest.LEGS_COLUMNS)
+
+
+def ingest_passenger_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "passenger-feed")
+    ingest.ingest_passenger_feed(spark, read_feed_lines(spark, tables_dir), out)
+    return ingest.ingested_rows(spark, out, ingest.PASSENGER_FEED_COLUMNS)
+
+
+def merge_passenger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "merge-passengers")
+    return ingest.merge_passenger_files(spark, read_passengers(spark, tables_dir), read_feed_lines(spark, tables_dir), out)
+
+
+def run_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "reports")
+    return reports.run_reports(spark, _legs(spark, tables_dir), read_passengers(spark, tables_dir), out)
+
+
+def partitioned_legs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "legs-by-month")
+    export.export_legs_by_month(_legs(spark, tables_dir), out)
+    return export.read_exported_legs(spark, out)
