@@ -44,25 +44,32 @@ def _salted_pair_join(groups: DataFrame, keys: Sequence[str], carry: Sequence[st
     """Self-join ``groups`` on ``keys``, keeping pairs with side 1 before side 2.
 
     ``carry`` columns come out suffixed ``_1`` and ``_2``.  Side 1 precedes
-    side 2 when ``order`` (a struct over the carried columns, default the
-    passenger id) is smaller.
+    side 2 when ``order`` (a condition over the suffixed columns, default
+    ``passenger_id_1 < passenger_id_2``) holds.  Keys with more than
+    ``bucket_size`` rows take the salted path; the others a plain sort-merge
+    self-join.  The set of hot keys is small (at most rows / bucket_size) and
+    is joined back with a runtime-sized join that AQE broadcasts when small.
     """
     keys = list(keys)
+    cond = order if order is not None else F.col("passenger_id_1") < F.col("passenger_id_2")
     loads = groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("__k"))
     hot = loads.where(F.col("__k") > bucket_size).select(
         *keys, F.ceil(F.col("__k") / bucket_size).cast("int").alias("__s")
     )
-    g = groups.join(hot, keys, "left").withColumn("__s", F.coalesce(F.col("__s"), F.lit(1)))
+
+    def side(df: DataFrame, n: int) -> DataFrame:
+        return df.select(*keys, *[F.col(c).alias(f"{c}_{n}") for c in carry])
+
+    normal = groups.join(hot.select(*keys), keys, "left_anti")
+    plain = side(normal, 1).hint("shuffle_merge").join(side(normal, 2), keys, "inner").where(cond)
+
+    g = groups.join(hot, keys, "inner")
     own = F.pmod(F.xxhash64("passenger_id"), F.col("__s")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("__s") - 1))
     side1 = g.select(*keys, *[F.col(c).alias(f"{c}_1") for c in carry], own.alias("__b1"), every.alias("__b2"))
     side2 = g.select(*keys, *[F.col(c).alias(f"{c}_2") for c in carry], every.alias("__b1"), own.alias("__b2"))
-    joined = side1.join(side2, [*keys, "__b1", "__b2"], "inner")
-    if order is None:
-        cond = F.col("passenger_id_1") < F.col("passenger_id_2")
-    else:
-        cond = order
-    return joined.where(cond).drop("__b1", "__b2")
+    salted = side1.join(side2, [*keys, "__b1", "__b2"], "inner").where(cond).drop("__b1", "__b2")
+    return plain.unionByName(salted)
 
 
 def weighted_pairs(
