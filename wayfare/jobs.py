@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfare.operators import activity, calendar, companions, itineraries, quality, records, routes
+from wayfare.operators import activity, approx, calendar, companions, itineraries, models, quality, records, routes
 from wayfare.plans import export, ingest, reports
 from wayfare.session import new_output_dir
 from wayfare.sources import feeds
@@ -301,3 +301,41 @@ def partitioned_legs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "legs-by-month")
     export.export_legs_by_month(_legs(spark, tables_dir), out)
     return export.read_exported_legs(spark, out)
+
+
+# Approximate answers.
+
+
+def approx_distinct_flights_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_flights_per_month(_legs(spark, tables_dir))
+
+
+def approx_monthly_active_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_monthly_active_passengers(_legs(spark, tables_dir))
+
+
+def approx_frequent_flyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_frequent_flyers(_legs(spark, tables_dir), share=0.001)
+
+
+def approx_legs_per_passenger_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_legs_per_passenger_percentiles(_legs(spark, tables_dir))
+
+
+def approx_similar_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_similar_passengers(_legs(spark, tables_dir), threshold=0.8, min_flights=5)
+
+
+# Models.
+
+
+def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.passenger_segments(_legs(spark, tables_dir), read_passengers(spark, tables_dir), k=5)
+
+
+def monthly_flight_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_flight_forecast(_legs(spark, tables_dir), horizon=12)
+
+
+def companion_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.companion_link_prediction(_legs(spark, tables_dir), window_days=365)
