@@ -122,6 +122,10 @@ def longest_run_distinct_countries(spark: SparkSession, tables_dir: str) -> Data
     return itineraries.longest_run_distinct_countries(_legs(spark, tables_dir), "uk")
 
 
+def distinct_countries_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.distinct_countries_visited(_legs(spark, tables_dir))
+
+
 def longest_run_avoiding_each_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_avoiding_each_country(_legs(spark, tables_dir))
 

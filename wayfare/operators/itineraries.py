@@ -210,6 +210,20 @@ def longest_run_avoiding_country(legs: DataFrame, country: str = "uk") -> DataFr
     )
 
 
+def distinct_countries_visited(legs: DataFrame) -> DataFrame:
+    """Per passenger: distinct non-null origin or destination values (exact text) and rows."""
+    rows = legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("legs"))
+    countries = (
+        legs.select("passenger_id", F.explode(F.array("origin", "destination")).alias("c"))
+        .where(F.col("c").isNotNull())
+        .groupBy("passenger_id")
+        .agg(F.count_distinct("c").alias("countries"))
+    )
+    return rows.join(countries, "passenger_id", "left").select(
+        "passenger_id", F.coalesce(F.col("countries"), F.lit(0)).cast("long").alias("countries"), "legs"
+    )
+
+
 def itinerary_countries(legs: DataFrame) -> DataFrame:
     """Every distinct non-null origin or destination value, exact text."""
     return (
@@ -362,3 +376,11 @@ SELECT passenger_id, COUNT(*) AS legs,
        SUM(CASE WHEN rn > 1 AND origin IS DISTINCT FROM pd THEN 1 ELSE 0 END) AS breaks
 FROM o GROUP BY 1
 """.replace("{day}", LENIENT_DAY_SQL)
+
+DISTINCT_COUNTRIES_VISITED_SQL = """
+WITH c AS (SELECT passenger_id, COUNT(DISTINCT x) AS k
+           FROM (SELECT passenger_id, origin AS x FROM legs UNION ALL SELECT passenger_id, destination FROM legs)
+           WHERE x IS NOT NULL GROUP BY 1)
+SELECT l.passenger_id, CAST(coalesce(any_value(c.k), 0) AS BIGINT) AS countries, COUNT(*) AS legs
+FROM legs l LEFT JOIN c USING (passenger_id) GROUP BY l.passenger_id
+"""

@@ -147,13 +147,13 @@ def top_k_per_group(
 
 
 def explode_count(df: DataFrame, count_col: str, index_col: str, chunk: int = 4096) -> DataFrame:
-    """One row per index ``0 .. count-1`` of every input row.
+    """One row per index ``0 .. count-1`` of every input row (none when count <= 0).
 
     A row with a large count is first split into chunks that are shuffled
     apart, so one input row never makes one task produce all its outputs.
     """
     n = F.col(count_col)
-    small = df.where(n <= chunk).withColumn(index_col, F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1)))
+    small = df.where((n > 0) & (n <= chunk)).withColumn(index_col, F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1)))
     big = (
         df.where(n > chunk)
         .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(n / chunk).cast("long") - 1)))
