@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.sequences import explode_count, top_k_per_group
+from wayfare.session import materialize
 
 DEFAULT_BUCKET_SIZE = 1024
 
@@ -52,6 +53,8 @@ def _salted_pair_join(groups: DataFrame, keys: Sequence[str], carry: Sequence[st
     """
     keys = list(keys)
     cond = order if order is not None else F.col("passenger_id_1") < F.col("passenger_id_2")
+    # Read by four branches below: computed once and kept in the shared folder.
+    groups = materialize(groups, "flight-passengers")
     loads = groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("__k"))
     hot = loads.where(F.col("__k") > bucket_size).select(
         *keys, F.ceil(F.col("__k") / bucket_size).cast("int").alias("__s")

@@ -16,7 +16,11 @@ it equals the previous item's last stop.
 Positions come from :func:`wayfare.operators.sequences.carry_before`, which
 buckets each passenger's sequence by day, so no window partition ever holds
 more than one passenger-day of distinct tuples, however many rows a
-block-booking account has.  Everything downstream (visit lists, visit counts,
+block-booking account has.  The tuples and the finished items are written
+once to the cluster's shared folder and read back
+(:func:`wayfare.session.materialize`): each is read by several branches of the
+plan, so it is computed once, and a lost executor does not replay the passes
+before it.  Everything downstream (visit lists, visit counts,
 transitions, longest runs) is computed from the items with aggregates and
 closed-form arithmetic.
 """
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.sequences import carry_before, explode_count
+from wayfare.session import materialize
 
 ORDER_WITHIN_DAY = ["flight_id", "origin", "destination"]
 ITEM_KEYS = ["passenger_id", "day", *ORDER_WITHIN_DAY]
@@ -55,7 +60,7 @@ def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
     visit among the passenger's visits).  With ``avoid``, also ``hits`` (visits
     of the item equal to ``avoid``) and ``hits_before``.
     """
-    t = _with_previous_stop(leg_tuples(legs))
+    t = _with_previous_stop(materialize(leg_tuples(legs), "leg-tuples"))
     o, d, c = F.col("origin"), F.col("destination"), F.col("copies")
     has_prev = F.col("prev_stop").isNotNull()
     dropped = has_prev & F.col("prev_stop.v").eqNullSafe(o)
@@ -85,7 +90,7 @@ def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
             "hits", F.when(hx, F.ceil(L / 2)).when(hy, F.floor(L / 2)).otherwise(F.lit(0)).cast("long")
         )
         sums["hits_before"] = F.col("hits")
-    return carry_before(items, ["passenger_id"], "day", ORDER_WITHIN_DAY, sums=sums)
+    return materialize(carry_before(items, ["passenger_id"], "day", ORDER_WITHIN_DAY, sums=sums), "visit-items")
 
 
 def passenger_visits(legs: DataFrame) -> DataFrame:

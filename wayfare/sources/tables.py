@@ -9,6 +9,7 @@ them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LEGS_SCHEMA = T.StructType(
@@ -58,8 +59,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    A table stored as one large row group scans in one task, and every
+    per-row expression and map-side aggregate before the first shuffle would
+    run there.  Such a scan is hash-partitioned on a per-row id over all
+    cores (no sort, unlike round-robin).  Many-file tables already scan in at
+    least as many tasks as there are cores and are returned unchanged, so
+    their filters still reach the scan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, F.monotonically_increasing_id())
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
