@@ -41,6 +41,11 @@ def lenient_day(text: Column | str) -> Column:
     )
 
 
+def iso_date_text(day: Column | str) -> Column:
+    """A DateType column rendered as ``yyyy-MM-dd`` text."""
+    return F.date_format(_col(day), "yyyy-MM-dd")
+
+
 def written_year(text: Column | str) -> Column:
     """The year number as written at the start of the text."""
     t = _col(text)

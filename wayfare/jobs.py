@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.operators import activity, approx, calendar, companions, itineraries, models, quality, records, routes
 from wayfare.plans import export, ingest, reports
 from wayfare.session import new_output_dir
-from wayfare.sources import feeds
+from wayfare.sources import csv_io, feeds
 from wayfare.sources.tables import read_feed_lines, read_legs, read_passenger_updates, read_passengers
 
 
@@ -343,3 +343,78 @@ def monthly_flight_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def companion_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.companion_link_prediction(_legs(spark, tables_dir), window_days=365)
+
+
+# Steps of the batch reports, each run over the whole tables.
+
+
+def read_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "flights-csv")
+    csv_io.write_csv(csv_io.with_header(_legs(spark, tables_dir), csv_io.FLIGHT_CSV_HEADER), out)
+    return csv_io.read_csv(spark, out, csv_io.FLIGHT_CSV_SCHEMA)
+
+
+def read_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "flights-csv")
+    csv_io.write_csv(csv_io.with_header(_legs(spark, tables_dir), csv_io.FLIGHT_CSV_HEADER), out)
+    return csv_io.read_flights(spark, out)
+
+
+def read_passengers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "passengers-csv")
+    csv_io.write_csv(csv_io.with_header(read_passengers(spark, tables_dir), csv_io.PASSENGER_CSV_HEADER), out)
+    return csv_io.read_passengers(spark, out)
+
+
+def write_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "report-csv")
+    csv_io.write_csv_report(activity.flights_per_month(_legs(spark, tables_dir)), csv_io.FLIGHTS_PER_MONTH_LAYOUT, out)
+    return csv_io.read_csv(spark, out, csv_io.REPORT_SCHEMAS["flights_per_month"])
+
+
+def apply_report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_io.apply_report_layout(
+        itineraries.longest_run_avoiding_country(_legs(spark, tables_dir), "uk"), csv_io.LONGEST_RUN_LAYOUT
+    )
+
+
+def filter_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.filter_date_range(_legs(spark, tables_dir), "2017-01-01", "2017-12-31")
+
+
+def above_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.above_threshold(companions.pair_counts(_legs(spark, tables_dir)), "flights_together", 3)
+
+
+def itinerary_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.itinerary_stops(_legs(spark, tables_dir))
+
+
+def collapse_repeated_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.collapse_repeated_stops(_legs(spark, tables_dir))
+
+
+def longest_run_avoiding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.longest_run_avoiding(_legs(spark, tables_dir), "uk")
+
+
+def sort_by_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sort_by_metric(activity.flights_per_passenger(_legs(spark, tables_dir)), "flight_count", ["passenger_id"])
+
+
+def top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.top_n(activity.flights_per_passenger(_legs(spark, tables_dir)), "flight_count", ["passenger_id"], 100)
+
+
+def add_month_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.month_keys(_legs(spark, tables_dir))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.normalize_dates(_legs(spark, tables_dir))
+
+
+def attach_passenger_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.attach_passenger_names(
+        activity.flights_per_passenger(_legs(spark, tables_dir)), read_passengers(spark, tables_dir)
+    )

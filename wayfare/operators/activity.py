@@ -25,6 +25,16 @@ def add_month_keys(legs: DataFrame, date_col: str = "flight_date") -> DataFrame:
     return legs.withColumn("year", written_year(date_col)).withColumn("month", written_month(date_col))
 
 
+def month_keys(legs: DataFrame, date_col: str = "flight_date") -> DataFrame:
+    """Legs with ``year_month`` (``yyyy-MM`` as written) and ``month_label`` (month number, no leading zero)."""
+    keyed = add_month_keys(legs, date_col)
+    return keyed.select(
+        *legs.columns,
+        year_month_label("year", "month").alias("year_month"),
+        F.col("month").cast("string").alias("month_label"),
+    )
+
+
 def flights_per_year_month(legs: DataFrame) -> DataFrame:
     """Distinct flight ids per written year-month, ``yyyy-MM``, busiest first."""
     counted = (
@@ -53,6 +63,21 @@ def flights_per_month(legs: DataFrame, with_year: bool = False) -> DataFrame:
     return counted.orderBy(F.desc("flight_count"), F.asc("year"), F.asc("month")).select(*cols)
 
 
+def above_threshold(df: DataFrame, metric: str, more_than: int) -> DataFrame:
+    """Rows whose ``metric`` is strictly above ``more_than`` (like SQL ``HAVING``)."""
+    return df.where(F.col(metric) > more_than)
+
+
+def sort_by_metric(df: DataFrame, metric: str, keys: list[str]) -> DataFrame:
+    """The whole result sorted by ``metric`` descending, ties by ``keys`` ascending."""
+    return df.orderBy(F.desc(metric), *[F.asc(k) for k in keys])
+
+
+def top_n(df: DataFrame, metric: str, keys: list[str], n: int) -> DataFrame:
+    """The ``n`` rows with the highest ``metric`` (ties by ``keys``), as a per-partition top-n."""
+    return sort_by_metric(df, metric, keys).limit(n)
+
+
 def flights_per_passenger(legs: DataFrame) -> DataFrame:
     """Number of legs rows per passenger id, repeated rows included."""
     return legs.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("flight_count"))
@@ -64,7 +89,7 @@ def top_n_flyers(legs: DataFrame, n: int) -> DataFrame:
     Planned as a per-partition top-n and one merge of at most n rows per
     partition (``TakeOrderedAndProject``), never a global sort.
     """
-    return flights_per_passenger(legs).orderBy(F.desc("flight_count"), F.asc("passenger_id")).limit(n)
+    return top_n(flights_per_passenger(legs), "flight_count", ["passenger_id"], n)
 
 
 def attach_passenger_names(counts: DataFrame, passengers: DataFrame) -> DataFrame:
@@ -153,3 +178,19 @@ WITH c AS (SELECT year(day) AS year, passenger_id, COUNT(*) AS flight_count
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY flight_count DESC, passenger_id) AS rank FROM c)
 SELECT CAST(year AS INT) AS year, CAST(rank AS INT) AS rank, passenger_id, flight_count FROM r WHERE rank <= 10
 """.replace("{day}", LENIENT_DAY_SQL)
+
+SORT_BY_METRIC_SQL = """
+SELECT passenger_id, COUNT(*) AS flight_count FROM legs GROUP BY passenger_id
+"""
+
+TOP_N_SQL = """
+SELECT passenger_id, COUNT(*) AS flight_count FROM legs GROUP BY passenger_id
+ORDER BY flight_count DESC, passenger_id LIMIT 100
+"""
+
+ADD_MONTH_KEYS_SQL = """
+SELECT *, printf('%04d-%02d', CAST(regexp_extract(flight_date, '^(\\d+)-(\\d+)', 1) AS INT),
+                 CAST(regexp_extract(flight_date, '^(\\d+)-(\\d+)', 2) AS INT)) AS year_month,
+       CAST(CAST(regexp_extract(flight_date, '^(\\d+)-(\\d+)', 2) AS INT) AS VARCHAR) AS month_label
+FROM legs
+"""

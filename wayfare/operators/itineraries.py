@@ -93,6 +93,39 @@ def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
     return materialize(carry_before(items, ["passenger_id"], "day", ORDER_WITHIN_DAY, sums=sums), "visit-items")
 
 
+def itinerary_stops(legs: DataFrame) -> DataFrame:
+    """Every row's two stops in itinerary order, before any collapse.
+
+    One row per stop: ``passenger_id``, ``leg_no`` (1-based position of the
+    row in the passenger's order; copies of a row take consecutive numbers),
+    ``pos`` (0 origin, 1 destination) and ``country``.  Positions come from
+    prefix sums of copies over the day-bucketed order, and copies are
+    expanded in chunks.
+    """
+    tuples = carry_before(
+        materialize(leg_tuples(legs), "leg-tuples"), ["passenger_id"], "day", ORDER_WITHIN_DAY, sums={"before": F.col("copies")}
+    )
+    stops = explode_count(
+        tuples.select("passenger_id", "origin", "destination", "before", (F.col("copies") * 2).alias("n")), "n", "i"
+    )
+    return stops.select(
+        "passenger_id",
+        (F.col("before") + F.floor(F.col("i") / 2) + 1).cast("long").alias("leg_no"),
+        (F.col("i") % 2).cast("int").alias("pos"),
+        F.when(F.col("i") % 2 == 0, F.col("origin")).otherwise(F.col("destination")).alias("country"),
+    )
+
+
+def collapse_repeated_stops(legs: DataFrame) -> DataFrame:
+    """Visits: the stops with every stop equal to the one before it dropped (see :func:`passenger_visits`)."""
+    return passenger_visits(legs)
+
+
+def longest_run_avoiding(legs: DataFrame, country: str = "uk") -> DataFrame:
+    """The longest run of visits that avoids ``country``, per passenger."""
+    return longest_run_avoiding_country(legs, country)
+
+
 def passenger_visits(legs: DataFrame) -> DataFrame:
     """One row per visit: ``passenger_id``, 1-based ``visit_no`` and ``country``."""
     items = visit_items(legs).where(F.col("L") > 0)
@@ -389,3 +422,12 @@ WITH c AS (SELECT passenger_id, COUNT(DISTINCT x) AS k
 SELECT l.passenger_id, CAST(coalesce(any_value(c.k), 0) AS BIGINT) AS countries, COUNT(*) AS legs
 FROM legs l LEFT JOIN c USING (passenger_id) GROUP BY l.passenger_id
 """
+
+ITINERARY_STOPS_SQL = """
+WITH o AS (SELECT passenger_id, origin, destination,
+                  row_number() OVER (PARTITION BY passenger_id
+                                     ORDER BY {day}, flight_id, origin NULLS FIRST, destination NULLS FIRST) AS leg
+           FROM legs)
+SELECT passenger_id, leg AS leg_no, 0 AS pos, origin AS country FROM o
+UNION ALL SELECT passenger_id, leg, 1, destination FROM o
+""".replace("{day}", LENIENT_DAY_SQL)
