@@ -279,24 +279,29 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 
     Each round a node takes the smallest label among itself and its
     neighbours, then jumps to its label's label, which roughly halves the
-    remaining distance.  Labels are reliably checkpointed to the cluster's
-    checkpoint folder every round, so lineage stays short and a lost executor
+    remaining distance.  Every round's labels are written to the cluster's
+    shared folder and read back, so lineage stays short and a lost executor
     does not replay earlier rounds.  Stops when a round changes nothing.
     Returns ``node``, ``label``.
     """
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+    both = materialize(
+        edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
+            edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
+        ),
+        "component-edges",
     )
-    both = both.checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = materialize(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
     for _ in range(max_iterations):
         offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        proposed = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        proposed = materialize(
+            offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")), "labels-proposed"
+        )
         hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = (
-            proposed.join(hop, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
-            .checkpoint()
+        jumped = materialize(
+            proposed.join(hop, "label", "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
+            ),
+            "labels",
         )
         changed = (
             jumped.join(labels.withColumnRenamed("label", "old"), "node")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, day_year_month, lenient_day
 from wayfare.operators.sequences import top_k_per_group
+from wayfare.session import materialize
 
 
 def flight_loads(legs: DataFrame) -> DataFrame:
@@ -82,31 +83,31 @@ def country_reachability(legs: DataFrame, start: str = "uk", max_hops: int | Non
     """Countries reachable from ``start`` over flown routes, with the fewest legs needed.
 
     Breadth-first search as repeated joins of the frontier with the distinct
-    route edges; each round is checkpointed to cut lineage.  The start
+    route edges; each round is written to the shared folder to cut lineage.  The start
     country has hops 0 when it occurs in legs.
     """
-    edges = route_edges(legs).checkpoint()
+    edges = materialize(route_edges(legs), "route-edges")
     present = (
         legs.select(F.explode(F.array("origin", "destination")).alias("country"))
         .where(F.col("country") == F.lit(start))
         .limit(1)
     )
-    reached = present.select("country", F.lit(0).alias("hops")).checkpoint()
+    reached = materialize(present.select("country", F.lit(0).alias("hops")), "reached")
     frontier = reached
     hops = 0
     while max_hops is None or hops < max_hops:
         hops += 1
-        nxt = (
+        nxt = materialize(
             frontier.join(edges, frontier["country"] == edges["src"])
             .select(F.col("dst").alias("country"))
             .distinct()
             .join(reached, "country", "left_anti")
-            .withColumn("hops", F.lit(hops))
-            .checkpoint()
+            .withColumn("hops", F.lit(hops)),
+            "frontier",
         )
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        reached = materialize(reached.unionByName(nxt), "reached")
         frontier = nxt
     return reached.select("country", F.col("hops").cast("int"))
 
