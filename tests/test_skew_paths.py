@@ -133,7 +133,7 @@ def test_top_k_per_group_equals_row_number(spark):
     rows = [(rnd.randint(1, 3), i, rnd.randint(0, 20)) for i in range(500)]
     df = spark.createDataFrame(rows, "g long, id long, v long")
     order = [F.desc("v"), F.asc("id")]
-    got = top_k_per_group(df, ["g"], order, 4, salt=F.pmod(F.col("id"), F.lit(7)))
+    got = top_k_per_group(df.repartition(5), ["g"], order, 4)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).where("rank <= 4")
     assert sorted(rows_of(got.select("g", "id", "v", "rank"))) == sorted(rows_of(want))
 

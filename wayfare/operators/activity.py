@@ -135,7 +135,6 @@ def top_flyers_per_year(legs: DataFrame, n: int = 10) -> DataFrame:
         ["year"],
         [F.desc("flight_count"), F.asc("passenger_id")],
         n,
-        salt=F.pmod(F.xxhash64("passenger_id"), F.lit(64)),
     )
     return ranked.select(F.col("year").cast("int"), F.col("rank").cast("int"), "passenger_id", "flight_count")
 

@@ -253,7 +253,6 @@ def top_companions(legs: DataFrame, k: int = 3, *, bucket_size: int = DEFAULT_BU
         ["passenger_id"],
         [F.desc("flights_together"), F.asc("companion_id")],
         k,
-        salt=F.pmod(F.xxhash64("companion_id"), F.lit(32)),
     )
     return ranked.select("passenger_id", F.col("rank").cast("int"), "companion_id", "flights_together")
 

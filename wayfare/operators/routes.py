@@ -65,7 +65,6 @@ def top_routes_per_month(legs: DataFrame, k: int = 5) -> DataFrame:
         ["year_month"],
         [F.desc("flights"), F.desc("rows"), F.asc("origin"), F.asc("destination")],
         k,
-        salt=F.pmod(F.xxhash64("origin", "destination"), F.lit(16)),
     )
     return ranked.select("year_month", F.col("rank").cast("int"), "origin", "destination", "flights", "rows")
 

@@ -128,22 +128,17 @@ def top_k_per_group(
     k: int,
     *,
     rank_col: str = "rank",
-    salt: Column | None = None,
-    salt_buckets: int = 32,
 ) -> DataFrame:
     """Keep the ``k`` first rows of every group in ``order``, numbered 1 to k.
 
-    The order must be total.  A first pass keeps the top ``k`` of every
-    ``(group, salt)`` sub-group, a second ranks the at most
-    ``k * salt_buckets`` survivors of each group, so a group with a huge
-    number of rows is spread over ``salt_buckets`` tasks.
+    The order must be total.  Spark plans ``row_number() <= k`` with a
+    partial ``WindowGroupLimit`` before the shuffle: every map task keeps
+    only its top ``k`` rows per group, so a group with a huge number of rows
+    sends at most ``k`` rows per task across the network and the final window
+    ranks a bounded set.
     """
-    salt = salt if salt is not None else F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
-    salted = df.withColumn("__salt", salt)
-    w1 = Window.partitionBy(*group, "__salt").orderBy(*order)
-    first = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= k).drop("__r", "__salt")
-    w2 = Window.partitionBy(*group).orderBy(*order)
-    return first.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
+    w = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
 def explode_count(df: DataFrame, count_col: str, index_col: str, chunk: int = 4096) -> DataFrame:
