@@ -30,7 +30,7 @@ from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.sequences import explode_count, top_k_per_group
 from wayfare.session import materialize
 
-DEFAULT_BUCKET_SIZE = 1024
+DEFAULT_BUCKET_SIZE = 128
 
 
 def flight_passenger_rows(legs: DataFrame, keys: Sequence[str] = ("flight_id",), with_days: bool = False) -> DataFrame:
