@@ -27,7 +27,7 @@ closed-form arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
@@ -51,19 +51,9 @@ def _with_previous_stop(tuples: DataFrame) -> DataFrame:
     return carry_before(tuples, ["passenger_id"], "day", ORDER_WITHIN_DAY, previous={"prev_stop": F.col("destination")})
 
 
-def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
-    """One row per non-empty or collapsed item with its visits in closed form.
-
-    Columns: the item keys, ``copies``, ``x``, ``y``, ``L`` (visits
-    ``x y x y ...``), ``has_prev`` and ``prev_visit`` (the value of the visit
-    just before the item), ``offset`` (0-based position of the item's first
-    visit among the passenger's visits).  With ``avoid``, also ``hits`` (visits
-    of the item equal to ``avoid``) and ``hits_before``.
-    """
-    t = _with_previous_stop(materialize(leg_tuples(legs), "leg-tuples"))
+def _item_shape(dropped: Column, avoid: str | None) -> dict[str, Column]:
+    """Closed-form visits of one tuple, given whether its first stop collapses into the previous one."""
     o, d, c = F.col("origin"), F.col("destination"), F.col("copies")
-    has_prev = F.col("prev_stop").isNotNull()
-    dropped = has_prev & F.col("prev_stop.v").eqNullSafe(o)
     single = o.eqNullSafe(d)
     length = (
         F.when(single, F.when(dropped, F.lit(0)).otherwise(F.lit(1)))
@@ -72,25 +62,98 @@ def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
     )
     x = F.when(dropped & ~single, d).otherwise(o)
     y = F.when(single, F.lit(None).cast("string")).when(dropped, o).otherwise(d)
-    items = t.select(
+    shape = {"L": length, "x": x, "y": y}
+    if avoid is not None:
+        hx = (length > 0) & x.eqNullSafe(F.lit(avoid))
+        hy = (length >= 2) & y.eqNullSafe(F.lit(avoid))
+        shape["hits"] = F.when(hx, F.ceil(length / 2)).when(hy, F.floor(length / 2)).otherwise(F.lit(0)).cast("long")
+    return shape
+
+
+def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
+    """One row per distinct tuple with its visits in closed form.
+
+    Columns: the item keys, ``copies``, ``x``, ``y``, ``L`` (visits
+    ``x y x y ...``), ``has_prev`` and ``prev_visit`` (the value of the visit
+    just before the item), ``offset`` (0-based position of the item's first
+    visit among the passenger's visits).  With ``avoid``, also ``hits`` (visits
+    of the item equal to ``avoid``) and ``hits_before``.
+
+    One two-level pass: inside a (passenger, day) bucket every tuple's
+    collapse depends on the tuple before it; the first tuple of a bucket is
+    shaped both ways (collapsed or not), and the window over day summaries
+    decides which holds and corrects the running positions of the rest of the
+    bucket.
+    """
+    tuples = materialize(leg_tuples(legs), "leg-tuples")
+    sums = ["L"] + (["hits"] if avoid is not None else [])
+    w = Window.partitionBy("passenger_id", "day").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_WITHIN_DAY])
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+
+    local = tuples.withColumn("__prev", F.lag(F.struct(F.col("destination").alias("v"))).over(w))
+    first = F.col("__prev").isNull()
+    kept = _item_shape(F.lit(False), avoid)
+    collapsed = _item_shape(F.lit(True), avoid)
+    inner = _item_shape(F.col("__prev.v").eqNullSafe(F.col("origin")), avoid)
+    for n in sums:
+        # Running sums assume the bucket's first tuple keeps its first stop.
+        local = local.withColumn(f"__a_{n}", F.when(first, kept[n]).otherwise(inner[n]))
+        local = local.withColumn(f"__cut_{n}", F.when(first, kept[n] - collapsed[n]).otherwise(F.lit(0)))
+    local = local.select(
+        "*", *[F.coalesce(F.sum(f"__a_{n}").over(before), F.lit(0)).alias(f"__s_{n}") for n in sums]
+    )
+
+    order_struct = F.struct(*[F.col(c) for c in ORDER_WITHIN_DAY])
+    buckets = tuples.withColumn("__prev", F.lag(F.struct(F.col("destination").alias("v"))).over(w))
+    buckets = buckets.groupBy("passenger_id", "day").agg(
+        F.max_by(F.struct(F.col("destination").alias("v")), order_struct).alias("__last"),
+        F.min_by(F.col("origin"), order_struct).alias("__first_origin"),
+        *[
+            F.sum(F.when(F.col("__prev").isNull(), kept[n]).otherwise(inner[n])).alias(f"__t_{n}")
+            for n in sums
+        ],
+        *[F.sum(F.when(F.col("__prev").isNull(), kept[n] - collapsed[n]).otherwise(F.lit(0))).alias(f"__c_{n}") for n in sums],
+    )
+    wd = Window.partitionBy("passenger_id").orderBy("day")
+    buckets = buckets.withColumn("__bprev", F.lag("__last").over(wd))
+    bucket_dropped = F.col("__bprev").isNotNull() & F.col("__bprev.v").eqNullSafe(F.col("__first_origin"))
+    buckets = buckets.withColumn("__bdrop", bucket_dropped)
+    for n in sums:
+        buckets = buckets.withColumn(
+            f"__adj_{n}", F.col(f"__t_{n}") - F.when(F.col("__bdrop"), F.col(f"__c_{n}")).otherwise(F.lit(0))
+        )
+    wd_before = wd.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        "passenger_id",
+        "day",
+        "__bprev",
+        "__bdrop",
+        *[F.col(f"__c_{n}") for n in sums],
+        *[F.coalesce(F.sum(f"__adj_{n}").over(wd_before), F.lit(0)).alias(f"__o_{n}") for n in sums],
+    )
+
+    joined = local.join(buckets, ["passenger_id", "day"], "inner")
+    dropped = F.when(first, F.col("__bdrop")).otherwise(F.col("__prev.v").eqNullSafe(F.col("origin")))
+    shape = _item_shape(dropped, avoid)
+    prev = F.when(first, F.col("__bprev")).otherwise(F.col("__prev"))
+
+    def position(n: str) -> Column:
+        correction = F.when(~first & F.col("__bdrop"), F.col(f"__c_{n}")).otherwise(F.lit(0))
+        return F.col(f"__o_{n}") + F.col(f"__s_{n}") - correction
+
+    cols = [
         *ITEM_KEYS,
         "copies",
-        x.alias("x"),
-        y.alias("y"),
-        length.alias("L"),
-        has_prev.alias("has_prev"),
-        F.col("prev_stop.v").alias("prev_visit"),
-    )
-    sums = {"offset": F.col("L")}
+        shape["x"].alias("x"),
+        shape["y"].alias("y"),
+        shape["L"].alias("L"),
+        prev.isNotNull().alias("has_prev"),
+        prev.getField("v").alias("prev_visit"),
+        position("L").cast("long").alias("offset"),
+    ]
     if avoid is not None:
-        L = F.col("L")
-        hx = (L > 0) & F.col("x").eqNullSafe(F.lit(avoid))
-        hy = (L >= 2) & F.col("y").eqNullSafe(F.lit(avoid))
-        items = items.withColumn(
-            "hits", F.when(hx, F.ceil(L / 2)).when(hy, F.floor(L / 2)).otherwise(F.lit(0)).cast("long")
-        )
-        sums["hits_before"] = F.col("hits")
-    return materialize(carry_before(items, ["passenger_id"], "day", ORDER_WITHIN_DAY, sums=sums), "visit-items")
+        cols += [shape["hits"].alias("hits"), position("hits").cast("long").alias("hits_before")]
+    return materialize(joined.select(*cols), "visit-items")
 
 
 def itinerary_stops(legs: DataFrame) -> DataFrame:
