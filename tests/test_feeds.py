@@ -11,31 +11,31 @@ from wayfare.plans import ingest
 from wayfare.sources import feeds
 from wayfare.sources.tables import FEED_LINES_SCHEMA
 
-T1 = dt.datetime(2020, 1, 5, 10, 0)
-T2 = dt.datetime(2020, 3, 1, 9, 0)
+FIRST_AT = dt.datetime(2020, 1, 5, 10, 0)
+LATER_AT = dt.datetime(2020, 3, 1, 9, 0)
 
 # Made-up landed lines, including deliberately broken ones, for the tests.
 LINES = [
-    ("landing/flights/2020/01/a.csv", 1, T1, "﻿passengerId,flightId,from,to,date"),
-    ("landing/flights/2020/01/a.csv", 2, T1, "1,10,us,ca,2020-01-02\r"),
-    ("landing/flights/2020/01/a.csv", 3, T1, "N/A,10,us,ca,2020-01-02"),
-    ("landing/flights/2020/01/a.csv", 4, T1, "2,10,us,ca"),
-    ("landing/flights/2020/01/a.csv", 5, T1, ""),
-    ("landing/flights/2020/01/a.csv", 6, T1, "3,11,,UK ,2020-1-5 10:00"),
-    ("landing/flights/2020/01/a.csv", 7, T1, "4,12,us,ca,junk"),
-    ("landing/flights/2020/01/a.csv", 8, T1, "+5,12,us,ca,2020-01-03,extra"),
-    ("landing/flights/2020/01/a.csv", 1, T2, "passengerId,flightId,from,to,date"),
-    ("landing/flights/2020/01/a.csv", 2, T2, "9,99,us,ca,2020-01-02"),
-    ("landing/passengers/p.csv", 1, T1, "passengerId,firstName,lastName,age,gender"),
-    ("landing/passengers/p.csv", 2, T1, '7,"Lo, Jr.",Smith,41,F'),
-    ("landing/passengers/p.csv", 3, T1, '8,"Ylzo ""Kit""",Doe,,'),
-    ("landing/passengers/p.csv", 4, T1, "9,Ann,Lee,abc,M"),
-    ("landing/passengers/p.csv", 5, T1, "x9,Ann,Lee,3,M"),
-    ("landing/passengers/p.csv", 6, T1, "10,Ann"),
-    ("landing/passengers/q.csv", 1, T1, "passengerId,firstName,lastName"),
-    ("landing/passengers/q.csv", 2, T1, "11,Bo,Chan"),
-    ("landing/other/readme.txt", 1, T1, "notes"),
-    ("landing/other/readme.txt", 2, T1, "anything"),
+    ("landing/flights/2020/01/a.csv", 1, FIRST_AT, "﻿passengerId,flightId,from,to,date"),
+    ("landing/flights/2020/01/a.csv", 2, FIRST_AT, "1,10,us,ca,2020-01-02\r"),
+    ("landing/flights/2020/01/a.csv", 3, FIRST_AT, "N/A,10,us,ca,2020-01-02"),
+    ("landing/flights/2020/01/a.csv", 4, FIRST_AT, "2,10,us,ca"),
+    ("landing/flights/2020/01/a.csv", 5, FIRST_AT, ""),
+    ("landing/flights/2020/01/a.csv", 6, FIRST_AT, "3,11,,UK ,2020-1-5 10:00"),
+    ("landing/flights/2020/01/a.csv", 7, FIRST_AT, "4,12,us,ca,junk"),
+    ("landing/flights/2020/01/a.csv", 8, FIRST_AT, "+5,12,us,ca,2020-01-03,extra"),
+    ("landing/flights/2020/01/a.csv", 1, LATER_AT, "passengerId,flightId,from,to,date"),
+    ("landing/flights/2020/01/a.csv", 2, LATER_AT, "9,99,us,ca,2020-01-02"),
+    ("landing/passengers/p.csv", 1, FIRST_AT, "passengerId,firstName,lastName,age,gender"),
+    ("landing/passengers/p.csv", 2, FIRST_AT, '7,"Lo, Jr.",Smith,41,F'),
+    ("landing/passengers/p.csv", 3, FIRST_AT, '8,"Ylzo ""Kit""",Doe,,'),
+    ("landing/passengers/p.csv", 4, FIRST_AT, "9,Ann,Lee,abc,M"),
+    ("landing/passengers/p.csv", 5, FIRST_AT, "x9,Ann,Lee,3,M"),
+    ("landing/passengers/p.csv", 6, FIRST_AT, "10,Ann"),
+    ("landing/passengers/q.csv", 1, FIRST_AT, "passengerId,firstName,lastName"),
+    ("landing/passengers/q.csv", 2, FIRST_AT, "11,Bo,Chan"),
+    ("landing/other/readme.txt", 1, FIRST_AT, "notes"),
+    ("landing/other/readme.txt", 2, FIRST_AT, "anything"),
 ]
 
 
@@ -77,9 +77,9 @@ def test_passenger_lines_follow_csv_quoting_and_header_width(spark):
 
 def test_audit_counts_lines_and_redeliveries(spark):
     got = {(r[0], r[1]): r[2:] for r in rows_of(feeds.feed_delivery_audit(_feed(spark)))}
-    assert got[("landing/flights/2020/01/a.csv", T1)] == (8, 6, 4, False)
-    assert got[("landing/flights/2020/01/a.csv", T2)] == (2, 1, 0, True)
-    assert got[("landing/other/readme.txt", T1)] == (2, 1, 1, False)
+    assert got[("landing/flights/2020/01/a.csv", FIRST_AT)] == (8, 6, 4, False)
+    assert got[("landing/flights/2020/01/a.csv", LATER_AT)] == (2, 1, 0, True)
+    assert got[("landing/other/readme.txt", FIRST_AT)] == (2, 1, 1, False)
 
 
 def test_ingest_loads_each_file_once_and_reruns_change_nothing(spark):
