@@ -192,6 +192,10 @@ def top_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.top_routes_per_month(_legs(spark, tables_dir), k=5)
 
 
+def passenger_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.passenger_home_country(_legs(spark, tables_dir))
+
+
 def country_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.country_reachability(_legs(spark, tables_dir), start="uk")
 

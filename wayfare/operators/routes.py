@@ -69,6 +69,23 @@ def top_routes_per_month(legs: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("year_month", F.col("rank").cast("int"), "origin", "destination", "flights", "rows")
 
 
+def passenger_home_country(legs: DataFrame) -> DataFrame:
+    """Each passenger's most frequent origin (exact text, non-null), ties to the smaller text.
+
+    Two aggregates, both combined map-side: rows per (passenger, origin), then
+    the best origin per passenger with ``min_by``.
+    """
+    per_origin = (
+        legs.where(F.col("origin").isNotNull())
+        .groupBy("passenger_id", "origin")
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    best = per_origin.groupBy("passenger_id").agg(
+        F.min_by(F.struct("origin", "departures"), F.struct((-F.col("departures")).alias("k"), F.col("origin"))).alias("b")
+    )
+    return best.select("passenger_id", F.col("b.origin").alias("home_country"), F.col("b.departures").alias("departures"))
+
+
 def route_edges(legs: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) country pairs, both non-null and different."""
     return (
@@ -155,3 +172,9 @@ walk(country, hops) AS (
   SELECT e.t, walk.hops + 1 FROM walk JOIN e ON e.s = walk.country WHERE walk.hops < 64)
 SELECT country, CAST(min(hops) AS INT) AS hops FROM walk GROUP BY 1
 """
+
+PASSENGER_HOME_COUNTRY_SQL = """
+WITH c AS (SELECT passenger_id, origin, COUNT(*) AS n FROM legs WHERE origin IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY n DESC, origin) AS rk FROM c)
+SELECT passenger_id, origin AS home_country, n AS departures FROM r WHERE rk = 1
+"""
