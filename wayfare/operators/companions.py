@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.sequences import explode_count, top_k_per_group
+from wayfare.operators.graph import connected_components
 from wayfare.session import materialize
 
 DEFAULT_BUCKET_SIZE = 128
@@ -273,47 +274,6 @@ def companion_edges(legs: DataFrame, more_than: int = 3, *, bucket_size: int = D
     return counts.select(F.col("passenger_id_1").alias("src"), F.col("passenger_id_2").alias("dst"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Smallest member id of every node's connected component, by label propagation.
-
-    Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label, which roughly halves the
-    remaining distance.  Every round's labels are written to the cluster's
-    shared folder and read back, so lineage stays short and a lost executor
-    does not replay earlier rounds.  Stops when a round changes nothing.
-    Returns ``node``, ``label``.
-    """
-    both = materialize(
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-            edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-        ),
-        "component-edges",
-    )
-    labels = materialize(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
-    for _ in range(max_iterations):
-        offers = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        proposed = materialize(
-            offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")), "labels-proposed"
-        )
-        hop = proposed.select(F.col("node").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = materialize(
-            proposed.join(hop, "label", "left").select(
-                "node", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label")
-            ),
-            "labels",
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
-
-
 def companion_groups(legs: DataFrame, more_than: int = 3, *, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Travel groups: connected components of the companion graph, labelled by their smallest id."""
     labels = connected_components(companion_edges(legs, more_than, bucket_size=bucket_size))

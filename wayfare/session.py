@@ -8,6 +8,7 @@ and written tables survive the loss of an executor.
 from __future__ import annotations
 
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    written = df.sparkSession.read.parquet(path)
+    _written[written] = path
+    return written
+
+
+# Folders of tables that `materialize` wrote in this process, by the DataFrame that reads each.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders of tables from `materialize` once nothing reads them any more."""
+    for table in tables:
+        path = _written.pop(table, None)
+        if path:
+            fs, p = _hadoop_path(table.sparkSession, path)
+            fs.delete(p, True)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
