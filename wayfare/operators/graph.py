@@ -52,12 +52,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder, and the round before it is deleted.  Returns ``node``, ``label``;
     null ends and loops link nothing, but a loop's node is returned.
     """
-    edges = edges.where("src is not null and dst is not null")
-    loops = edges.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("label"))
-    current = materialize(
-        edges.where("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+    given = materialize(
+        edges.where("src is not null and dst is not null")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
         "component-edges",
     )
+    loops = given.where("src = dst").select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    current = given.where("src > dst")
     state = None
     while True:
         totals = current.agg(
@@ -70,4 +72,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(current)
         current = following
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("label"))
-    return current.select(F.col("src").alias("node"), F.col("dst").alias("label")).unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("label").alias("label"))
+    linked = current.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    return linked.unionByName(roots).unionByName(loops).groupBy("node").agg(F.min("label").alias("label"))
