@@ -7,14 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfare.sources.tables import LEGS_SCHEMA, PASSENGERS_SCHEMA
 
 
-def legs_df(spark: SparkSession, rows, year: int = 2023) -> DataFrame:
-    """Legs from ``(passenger, flight, origin, destination, date)``; a date ``MM-dd`` gets ``year``."""
-    full = []
-    for p, f, o, d, day in rows:
-        if day is not None and len(day) == 5:
-            day = f"{year}-{day}"
-        full.append((p, f, o, d, day))
-    return spark.createDataFrame(full, LEGS_SCHEMA)
+def legs_df(spark: SparkSession, rows) -> DataFrame:
+    """Legs from ``(passenger, flight, origin, destination, date)``."""
+    return spark.createDataFrame(rows, LEGS_SCHEMA)
 
 
 def passengers_df(spark: SparkSession, rows) -> DataFrame:

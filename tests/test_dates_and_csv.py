@@ -34,47 +34,44 @@ def _write(path: str, text: str) -> None:
 
 
 def test_read_flights_skips_the_header_and_types_columns(spark):
-    d = tempfile.mkdtemp(prefix="wayfare-test-")
-    path = os.path.join(d, "flights.csv")
-    _write(path, "passengerId,flightId,from,to,date\n1,1,us,ca,2023-01-01\n2,2,ca,uk,2023-01-02\n3,3,uk,de,2023-02-01\n")
-    assert sorted(rows_of(csv_io.read_flights(spark, path))) == [
-        (1, 1, "us", "ca", "2023-01-01"),
-        (2, 2, "ca", "uk", "2023-01-02"),
-        (3, 3, "uk", "de", "2023-02-01"),
+    path = os.path.join(tempfile.mkdtemp(prefix="wayfare-test-"), "flights.csv")
+    _write(path, "passengerId,flightId,from,to,date\n812,40417,pt,ma,2018-09-14\nN/A,40418, PT,,2018-9-15\n")
+    assert rows_of(csv_io.read_flights(spark, path)) == [
+        (812, 40417, "pt", "ma", "2018-09-14"),
+        (None, 40418, " PT", None, "2018-9-15"),
     ]
 
 
 def test_read_passengers_loads_three_column_files_and_odd_rows(spark):
-    d = tempfile.mkdtemp(prefix="wayfare-test-")
-    path = os.path.join(d, "passengers.csv")
-    # Made-up names for the test.
-    _write(path, "x,y,z\n1,A,B\nbad,C,D\n3,,E,30,f,extra\n14751,Napoleon,Gaylene\n")
-    assert sorted(rows_of(csv_io.read_passengers(spark, path)), key=lambda r: (r[0] is not None, r[0] or 0)) == [
-        (None, "C", "D", None, None),
-        (1, "A", "B", None, None),
-        (3, None, "E", 30, "f"),
-        (14751, "Napoleon", "Gaylene", None, None),
+    path = os.path.join(tempfile.mkdtemp(prefix="wayfare-test-"), "passengers.csv")
+    # Names invented for this test.
+    _write(path, 'id,first,last\n55,Runa,"Vik, the elder"\n56,,Sol,41,X,more\nnone,Ebbe,Holm\n')
+    assert rows_of(csv_io.read_passengers(spark, path)) == [
+        (55, "Runa", "Vik, the elder", None, None),
+        (56, None, "Sol", 41, "X"),
+        (None, "Ebbe", "Holm", None, None),
     ]
 
 
+# Result rows invented for this test, with the header line that each layout writes.
 LAYOUT_CASES = [
-    (csv_io.FLIGHTS_PER_MONTH_LAYOUT, [("2021-01", 100)], "month string, flight_count long", "Month,Number of Flights"),
+    (csv_io.FLIGHTS_PER_MONTH_LAYOUT, [("7", 12)], "month string, flight_count long", "Month,Number of Flights"),
     (
         csv_io.MOST_FREQUENT_FLYERS_LAYOUT,
-        [(1, 10, "John", "Doe")],
+        [(55, 31, "Runa", "Vik")],
         "passenger_id long, flight_count long, first_name string, last_name string",
         "Passenger ID,Flight Count,First Name,Last Name",
     ),
-    (csv_io.LONGEST_RUN_LAYOUT, [(1, 5)], "passenger_id long, longest_run int", "Passenger ID,Longest Run"),
+    (csv_io.LONGEST_RUN_LAYOUT, [(55, 9)], "passenger_id long, longest_run int", "Passenger ID,Longest Run"),
     (
         csv_io.FLIGHTS_TOGETHER_LAYOUT,
-        [(1, 2, 5)],
+        [(55, 56, 4)],
         "passenger_id_1 long, passenger_id_2 long, flights_together long",
         "Passenger 1 ID,Passenger 2 ID,Number of flights together",
     ),
     (
         csv_io.FLIGHTS_TOGETHER_BETWEEN_LAYOUT,
-        [(1, 2, 5, "2017-01-01", "2017-01-03")],
+        [(55, 56, 6, "2018-09-14", "2018-12-02")],
         "passenger_id_1 long, passenger_id_2 long, flights_together long, first_date string, last_date string",
         "Passenger 1 ID,Passenger 2 ID,Number of flights together,From,To",
     ),
@@ -97,14 +94,14 @@ def test_report_writer_keeps_sort_order_then_replaces_with_an_empty_report(spark
     df = spark.range(0, 5000, numPartitions=16).select(
         (F.col("id") * 7919 % 5000).alias("passenger_id"), (F.col("id") % 13).cast("int").alias("longest_run")
     )
-    ordered = df.orderBy(F.desc("longest_run"), F.asc("passenger_id"))
-    csv_io.write_csv_report(ordered, csv_io.LONGEST_RUN_LAYOUT, out)
+    order = [("longest_run", True), ("passenger_id", False)]
+    csv_io.write_csv_report(df, csv_io.LONGEST_RUN_LAYOUT, out, order)
     files = glob.glob(os.path.join(out, "part-*.csv"))
     assert len(files) == 1
     body = [tuple(int(v) for v in line.split(",")) for line in open(files[0]).read().splitlines()[1:]]
     assert body == sorted(body, key=lambda r: (-r[1], r[0]))
     assert len(body) == 5000
-    csv_io.write_csv_report(ordered.limit(0), csv_io.LONGEST_RUN_LAYOUT, out)
+    csv_io.write_csv_report(df.limit(0), csv_io.LONGEST_RUN_LAYOUT, out, order)
     files = glob.glob(os.path.join(out, "part-*.csv"))
     assert len(files) == 1
     assert open(files[0]).read().splitlines() == ["Passenger ID,Longest Run"]

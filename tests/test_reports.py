@@ -1,4 +1,4 @@
-"""The five reports on small hand-built tables, including edge cases."""
+"""The five reports on small tables: counting, ties, sort order and odd rows."""
 
 from __future__ import annotations
 
@@ -6,144 +6,96 @@ from helpers import legs_df, passengers_df, rows_of
 
 from wayfare.operators import activity, companions, itineraries
 
-# Made-up passenger names for the tests.
-NAMES = [(1, "Napoleon", "Gaylene"), (2, "Katherin", "Shanell"), (3, "Stevie", "Steven")]
-
-FREQUENT_ROWS = [
-    (1, 1, "us", "ca", "01-01"),
-    (1, 1, "us", "ca", "02-01"),
-    (1, 1, "us", "ca", "03-01"),
-    (1, 1, "us", "ca", "03-01"),
-    (2, 2, "ca", "us", "01-15"),
-    (2, 2, "ca", "us", "02-10"),
-    (2, 2, "us", "ca", "03-01"),
-    (3, 3, "us", "ca", "03-01"),
-    (3, 3, "us", "ca", "03-01"),
-    (4, 4, "us", "ca", "03-01"),
-    (5, 5, "us", "ca", "03-01"),
-]
-
-
-def test_most_frequent_flyers_counts_repeated_rows_and_joins_names(spark):
-    out = activity.most_frequent_flyers(legs_df(spark, FREQUENT_ROWS), passengers_df(spark, NAMES), 3)
-    assert rows_of(out) == [
-        (1, 4, "Napoleon", "Gaylene"),
-        (2, 3, "Katherin", "Shanell"),
-        (3, 2, "Stevie", "Steven"),
-    ]
-
-
-def test_most_frequent_flyers_cut_happens_before_the_join(spark):
-    out = activity.most_frequent_flyers(legs_df(spark, FREQUENT_ROWS), passengers_df(spark, NAMES), 5)
-    assert [r[0] for r in rows_of(out)] == [1, 2, 3]
-
-
-def test_most_frequent_flyers_ties_go_to_the_smaller_id(spark):
-    names = NAMES + [(4, "Ana", "Bo"), (5, "Cy", "Di")]
-    out = activity.most_frequent_flyers(legs_df(spark, FREQUENT_ROWS), passengers_df(spark, names), 4)
-    assert [r[0] for r in rows_of(out)] == [1, 2, 3, 4]
-
 
-def test_most_frequent_flyers_repeats_for_duplicate_passenger_rows(spark):
-    names = NAMES + [(1, "Napoleon", "GAYLENE")]
-    out = activity.most_frequent_flyers(legs_df(spark, FREQUENT_ROWS), passengers_df(spark, names), 1)
-    assert sorted(rows_of(out)) == [(1, 4, "Napoleon", "GAYLENE"), (1, 4, "Napoleon", "Gaylene")]
+def flown(passenger, *stops, start=10, day="2019-06-{:02d}"):
+    """One passenger's legs between consecutive stops, a day apart."""
+    return [
+        (passenger, passenger * 100 + k, a, b, day.format(start + k))
+        for k, (a, b) in enumerate(zip(stops, stops[1:], strict=False))
+    ]
 
 
-def test_flights_per_month_counts_distinct_flights_with_unpadded_labels(spark):
-    rows = [(1, 1, "us", "ca", "01-01")] * 4 + [
-        (2, 2, "ca", "us", "02-15"),
-        (2, 2, "ca", "us", "02-10"),
-        (2, 2, "us", "ca", "02-01"),
-        (2, 3, "us", "ca", "02-20"),
-        (3, 3, "us", "ca", "03-01"),
-        (3, 3, "us", "ca", "03-01"),
-    ]
-    out = activity.flights_per_month(legs_df(spark, rows))
-    assert rows_of(out) == [("2", 2), ("1", 1), ("3", 1)]
+def shared(flight, day, *passengers):
+    return [(p, flight, "se", "no", day) for p in passengers]
 
 
-def test_flights_per_month_keeps_years_apart(spark):
-    rows = [(1, 1, "us", "ca", "2022-01-05"), (1, 2, "ca", "us", "2023-01-05"), (2, 3, "us", "ca", "2023-01-06")]
-    assert rows_of(activity.flights_per_month(legs_df(spark, rows))) == [("1", 2), ("1", 1)]
+# Names invented for these tests.
+PEOPLE = [(70, "Odalys", "Brandt"), (71, "Imre", "Quist"), (72, "Tova", "Lund")]
 
 
-def test_flights_per_month_reads_months_as_written(spark):
-    rows = [(1, 1, "us", "ca", "2023-02-30"), (1, 2, "ca", "us", "2023-2-5"), (1, 3, "ca", "us", "2023-03-01 10:00")]
-    out = activity.flights_per_year_month(legs_df(spark, rows))
-    assert rows_of(out) == [("2023-02", 2), ("2023-03", 1)]
+def test_frequent_flyers_count_rows_and_take_ties_by_id(spark):
+    legs = flown(72, "se", "fi", "ee") + flown(71, "no", "dk", "is") + flown(70, "pl", "cz", "at", "hu", "ro")
+    legs += [legs[0]] * 3
+    out = activity.most_frequent_flyers(legs_df(spark, legs), passengers_df(spark, PEOPLE), 2)
+    assert rows_of(out) == [(72, 5, "Tova", "Lund"), (70, 4, "Odalys", "Brandt")]
+    tied = flown(72, "se", "fi") + flown(71, "no", "dk") + flown(70, "pl", "cz")
+    out = activity.most_frequent_flyers(legs_df(spark, tied), passengers_df(spark, PEOPLE), 2)
+    assert [r[0] for r in rows_of(out)] == [70, 71]
 
 
-def test_longest_run_resets_at_the_avoided_country(spark):
-    legs = [
-        (1, 1, "uk", "fr"), (1, 2, "fr", "us"), (1, 3, "us", "cn"), (1, 4, "cn", "uk"), (1, 5, "uk", "de"), (1, 6, "de", "uk"),
-        (2, 7, "uk", "us"), (2, 8, "us", "us"), (2, 9, "us", "cn"), (2, 10, "cn", "uk"),
-    ]
-    rows = [(p, f, o, d, "01-01") for p, f, o, d in legs]
-    out = itineraries.longest_run_avoiding_country(legs_df(spark, rows), "uk")
-    assert rows_of(out) == [(1, 3), (2, 2)]
-
-
-def test_longest_run_counts_visits_not_countries(spark):
-    rows = [
-        (1, 1, "fr", "de", "01-01"), (1, 2, "de", "fr", "01-01"),
-        (2, 3, "uk", "uk", "01-01"),
-        (3, 4, "fr", "de", "01-01"), (3, 5, "us", "cn", "01-01"),
-        (4, 6, "fr", "de", "01-01"), (4, 6, "fr", "de", "01-01"),
-        (5, 7, "UK", "fr", "01-01"),
-    ]
-    out = dict(rows_of(itineraries.longest_run_avoiding_country(legs_df(spark, rows), "uk")))
-    assert out == {1: 3, 2: 0, 3: 4, 4: 4, 5: 2}
+def test_frequent_flyers_cut_before_names_are_joined(spark):
+    legs = flown(99, "se", "fi", "ee", "lv") + flown(70, "pl", "cz")
+    out = activity.most_frequent_flyers(legs_df(spark, legs), passengers_df(spark, PEOPLE), 1)
+    assert rows_of(out) == []
+    twice = PEOPLE + [(70, "Odalys", "BRANDT")]
+    out = activity.most_frequent_flyers(legs_df(spark, flown(70, "pl", "cz")), passengers_df(spark, twice), 1)
+    assert sorted(rows_of(out)) == [(70, 1, "Odalys", "BRANDT"), (70, 1, "Odalys", "Brandt")]
 
 
-def test_longest_run_orders_legs_by_date(spark):
-    rows = [(1, 3, "us", "cn", "01-03"), (1, 1, "uk", "fr", "01-01"), (1, 2, "fr", "us", "01-02")]
-    assert rows_of(itineraries.longest_run_avoiding_country(legs_df(spark, rows), "uk")) == [(1, 3)]
+def test_monthly_flights_are_distinct_and_keep_years_apart(spark):
+    legs = (
+        shared(1, "2018-11-02", 70, 71, 72)
+        + shared(2, "2018-11-30", 70)
+        + shared(3, "2019-11-05", 70)
+        + shared(4, "2018-7-9", 70)
+    )
+    assert rows_of(activity.flights_per_month(legs_df(spark, legs))) == [("11", 2), ("7", 1), ("11", 1)]
 
 
-def test_longest_run_treats_null_as_an_ordinary_country(spark):
-    rows = [(1, 1, None, "fr", "01-01"), (1, 2, "fr", None, "01-02"), (1, 3, None, "uk", "01-03")]
-    # Visits: null, fr, null, uk.
-    assert rows_of(itineraries.longest_run_avoiding_country(legs_df(spark, rows), "uk")) == [(1, 3)]
+def test_month_is_read_as_written(spark):
+    legs = shared(1, "2018-04-31", 70) + shared(2, "2018-4-02 06:30", 70)
+    assert rows_of(activity.flights_per_year_month(legs_df(spark, legs))) == [("2018-04", 2)]
 
 
-def test_flights_together_counts_pairs_above_the_threshold(spark):
-    rows = [(p, 1, "us", "uk", "01-01") for p in (1, 2, 3, 4)] + [
-        (1, 2, "uk", "us", "01-02"), (2, 2, "uk", "us", "01-02"), (1, 3, "us", "ca", "01-03"), (2, 3, "us", "ca", "01-03"),
-    ]
-    assert rows_of(companions.flights_together(legs_df(spark, rows), 2)) == [(1, 2, 3)]
-    assert rows_of(companions.flights_together(legs_df(spark, rows), 3)) == []
+def test_longest_run_between_visits_of_the_avoided_country(spark):
+    legs = flown(5, "be", "uk", "nl", "de", "dk", "uk", "ie") + flown(6, "uk", "uk") + flown(7, "be", "nl", "be")
+    out = dict(rows_of(itineraries.longest_run_avoiding_country(legs_df(spark, legs), "uk")))
+    assert out == {5: 3, 6: 0, 7: 3}
 
 
-def test_flights_together_pairs_rows_including_self_pairs(spark):
-    rows = [(1, 1, "us", "ca", "01-01"), (1, 1, "us", "ca", "01-01"), (2, 1, "us", "ca", "01-01")]
-    assert rows_of(companions.flights_together(legs_df(spark, rows), 0)) == [(1, 2, 2), (1, 1, 1)]
+def test_longest_run_follows_dates_and_counts_jumps_and_nulls(spark):
+    late_first = flown(8, "be", "nl", "de")[::-1]
+    jump = [(9, 1, "be", "nl", "2019-06-01"), (9, 2, "it", "es", "2019-06-02")]
+    nulls = [(10, 1, None, "nl", "2019-06-01"), (10, 2, "nl", None, "2019-06-02"), (10, 3, None, "uk", "2019-06-03")]
+    other_case = [(11, 1, "Uk", "nl", "2019-06-01")]
+    legs = legs_df(spark, late_first + jump + nulls + other_case)
+    assert dict(rows_of(itineraries.longest_run_avoiding_country(legs, "uk"))) == {8: 3, 9: 4, 10: 3, 11: 2}
 
 
-FLOWN_IN_JANUARY = [
-    (1, 1, "us", "uk", "01-01"), (2, 1, "us", "uk", "01-01"),
-    (1, 2, "uk", "us", "01-02"), (2, 2, "uk", "us", "01-02"),
-    (1, 3, "us", "ca", "01-03"), (2, 3, "us", "ca", "01-03"),
-    (3, 4, "us", "uk", "01-30"), (4, 4, "us", "uk", "01-30"),
-    (3, 5, "uk", "us", "01-31"), (4, 5, "uk", "us", "01-31"),
-    (3, 6, "us", "ca", "02-01"), (4, 6, "us", "ca", "02-01"),
-]
+def test_companions_need_more_than_the_threshold(spark):
+    legs = []
+    for flight in range(1, 6):
+        legs += shared(flight, f"2019-03-{flight:02d}", 21, 20, *([22] if flight < 4 else []))
+    legs = legs_df(spark, legs)
+    assert rows_of(companions.flights_together(legs, 4)) == [(20, 21, 5)]
+    assert rows_of(companions.flights_together(legs, 2)) == [(20, 21, 5), (20, 22, 3), (21, 22, 3)]
+    assert rows_of(companions.flights_together(legs, 5)) == []
 
 
-def test_flights_together_between_uses_inclusive_bounds_and_observed_dates(spark):
-    legs = legs_df(spark, FLOWN_IN_JANUARY)
-    out = companions.flights_together_between(legs, 2, "2023-01-01", "2023-01-31")
-    assert rows_of(out) == [(1, 2, 3, "2023-01-01", "2023-01-03")]
-    out = companions.flights_together_between(legs, 1, "2023-01-01", "2023-01-31")
-    assert rows_of(out) == [(1, 2, 3, "2023-01-01", "2023-01-03"), (3, 4, 2, "2023-01-30", "2023-01-31")]
+def test_repeated_rows_pair_with_each_other(spark):
+    legs = legs_df(spark, shared(1, "2019-03-01", 20, 20, 20, 21))
+    assert sorted(rows_of(companions.flights_together(legs, 0))) == [(20, 20, 3), (20, 21, 3)]
 
 
-def test_flights_together_between_reversed_bounds_give_nothing(spark):
-    legs = legs_df(spark, FLOWN_IN_JANUARY)
-    assert rows_of(companions.flights_together_between(legs, 0, "2023-01-31", "2023-01-01")) == []
+def test_date_range_includes_its_ends_and_reports_observed_days(spark):
+    legs = shared(1, "2018-02-28", 30, 31) + shared(2, "2018-03-01", 30, 31) + shared(3, "2018-03-15", 30, 31)
+    legs = legs_df(spark, legs + shared(4, "2018-03-31", 30, 31) + shared(5, "2018-04-01", 30, 31))
+    out = companions.flights_together_between(legs, 2, "2018-03-01", "2018-03-31")
+    assert rows_of(out) == [(30, 31, 3, "2018-03-01", "2018-03-31")]
+    assert rows_of(companions.flights_together_between(legs, 0, "2018-03-31", "2018-03-01")) == []
 
 
-def test_flights_together_between_dates_follow_each_passenger(spark):
-    rows = [(1, 1, "us", "ca", "01-09"), (2, 1, "us", "ca", "01-02")]
-    out = companions.flights_together_between(legs_df(spark, rows), 0, "2023-01-01", "2023-01-31")
-    assert rows_of(out) == [(1, 2, 1, "2023-01-09", "2023-01-02")]
+def test_observed_days_are_each_passengers_own(spark):
+    legs = legs_df(spark, [(30, 1, "se", "no", "2018-03-20"), (31, 1, "se", "no", "2018-03-18")])
+    out = companions.flights_together_between(legs, 0, "2018-03-01", "2018-03-31")
+    assert rows_of(out) == [(30, 31, 1, "2018-03-20", "2018-03-18")]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import activity, approx, calendar, companions, itineraries, models, quality, records, routes
 from wayfare.plans import export, ingest, reports
-from wayfare.session import new_output_dir
+from wayfare.session import materialize, new_output_dir
 from wayfare.sources import csv_io, feeds
 from wayfare.sources.tables import read_feed_lines, read_legs, read_passenger_updates, read_passengers
 
@@ -231,7 +231,9 @@ def legs_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_passenger_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records.apply_passenger_updates(read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir))
+    """Write the passenger table with the change feed merged into it, and return it as written."""
+    merged = records.apply_passenger_updates(read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir))
+    return materialize(merged, "passengers")
 
 
 def passengers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -372,7 +374,8 @@ def read_passengers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_csv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "report-csv")
-    csv_io.write_csv_report(activity.flights_per_month(_legs(spark, tables_dir)), csv_io.FLIGHTS_PER_MONTH_LAYOUT, out)
+    months = activity.flights_per_month(_legs(spark, tables_dir), with_year=True)
+    csv_io.write_csv_report(months, csv_io.FLIGHTS_PER_MONTH_LAYOUT, out, reports.REPORT_ORDERS[reports.REPORT_FOLDERS[0]])
     return csv_io.read_csv(spark, out, csv_io.REPORT_SCHEMAS["flights_per_month"])
 
 

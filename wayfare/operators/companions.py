@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
-from wayfare.operators.sequences import explode_count, top_k_per_group
 from wayfare.operators.graph import connected_components
+from wayfare.operators.sequences import explode_count, top_k_per_group
 from wayfare.session import materialize
 
 DEFAULT_BUCKET_SIZE = 128
@@ -54,8 +54,6 @@ def _salted_pair_join(groups: DataFrame, keys: Sequence[str], carry: Sequence[st
     """
     keys = list(keys)
     cond = order if order is not None else F.col("passenger_id_1") < F.col("passenger_id_2")
-    # Read by four branches below: computed once and kept in the shared folder.
-    groups = materialize(groups, "flight-passengers")
     loads = groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("__k"))
     hot = loads.where(F.col("__k") > bucket_size).select(
         *keys, F.ceil(F.col("__k") / bucket_size).cast("int").alias("__s")
@@ -91,6 +89,8 @@ def weighted_pairs(
     (last day of the passenger 2 rows).
     """
     carry = ["passenger_id", "n"] + (["first_day", "last_day"] if with_days else [])
+    # Read by every branch of the join and for self-pairs: computed once and kept in the shared folder.
+    groups = materialize(groups, "flight-passengers")
     cross = _salted_pair_join(groups, keys, carry, bucket_size)
     cols = [*keys, "passenger_id_1", "passenger_id_2", (F.col("n_1") * F.col("n_2")).alias("w")]
     if with_days:
@@ -197,6 +197,7 @@ def co_passenger_pairs(legs: DataFrame, *, bucket_size: int = DEFAULT_BUCKET_SIZ
     )
     carry = ["passenger_id", "flight_date", "day", "n"]
     before = F.struct("passenger_id_1", "day_1", "flight_date_1") < F.struct("passenger_id_2", "day_2", "flight_date_2")
+    groups = materialize(groups, "flight-passengers")
     cross = _salted_pair_join(groups, ["flight_id"], carry, bucket_size, order=before).select(
         "flight_id",
         "passenger_id_1",

@@ -15,7 +15,7 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
 
     Each key's left rows are dealt over ``salts`` parts by a hash of the whole
     row and the right rows are copied to every part, so one key never meets in
-    a single task.  ``how`` is ``inner`` or ``left``.
+    a single task.  ``how`` is ``inner``, ``left`` or ``left_anti``.
     """
     dealt = left.withColumn("__part", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
     copies = right.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))

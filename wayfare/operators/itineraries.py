@@ -334,21 +334,16 @@ def itinerary_countries(legs: DataFrame) -> DataFrame:
     )
 
 
-def longest_run_avoiding_each_country(legs: DataFrame, max_countries: int = 100_000) -> DataFrame:
+def longest_run_avoiding_each_country(legs: DataFrame) -> DataFrame:
     """The longest-run report for every country value at once.
 
-    The output has one row per passenger and country, so the country list is
-    broadcast to the passengers; its size is counted first and must stay
-    under ``max_countries`` (country codes are a small domain).
+    The output has one row per passenger and country by definition; how the two
+    lists meet is left to the planner, which knows their sizes.
     """
     items = visit_items(legs)
     occ = _occurrences(items).where(F.col("country").isNotNull())
     stats = _avoid_stats(occ)
-    countries = itinerary_countries(legs)
-    n = countries.count()
-    if n > max_countries:
-        raise ValueError(f"{n} distinct country values exceed max_countries={max_countries}")
-    grid = _totals(items).crossJoin(F.broadcast(countries))
+    grid = _totals(items).crossJoin(itinerary_countries(legs))
     return grid.join(stats, ["passenger_id", "country"], "left").select(
         "passenger_id", "country", _run_from("total").alias("longest_run")
     )

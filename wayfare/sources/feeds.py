@@ -28,8 +28,9 @@ FLIGHTS_PREFIX = "landing/flights/"
 PASSENGERS_PREFIX = "landing/passengers/"
 DELIVERY = ["file_name", "received_at"]
 
-# A CSV field: double-quoted (quotes inside doubled) or a run of non-commas.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# A comma and the CSV field after it: double-quoted (quotes inside doubled) or a run of non-commas.
+# The possessive quantifiers never step back, so a field's length is no limit.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 ASCII_DIGITS = r"^[0-9]+$"
 FEED_DATE_PREFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
@@ -37,7 +38,7 @@ FEED_DATE_PREFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 def line_text(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_plain(text: Column) -> Column:
@@ -46,8 +47,8 @@ def split_plain(text: Column) -> Column:
 
 
 def split_csv(text: Column) -> Column:
-    """Raw fields of a CSV line (quotes still on), empty array for an empty line."""
-    return F.regexp_extract_all(text, F.lit(CSV_FIELD_PATTERN), 1)
+    """Raw fields of a CSV line (quotes still on); an empty line has one empty field."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -291,9 +292,9 @@ flv AS (SELECT *, CASE WHEN nf <> 5 THEN 'field_count' WHEN passenger_id IS NULL
 _PASSENGER_LINES_SQL = """
 pt AS (SELECT file_name, line_no, received_at, line, regexp_replace(line, '\\r$', '') AS text FROM {src}
        WHERE starts_with(file_name, 'landing/passengers/')),
-ph AS (SELECT file_name, received_at, len(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) AS width
+ph AS (SELECT file_name, received_at, len(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1)) AS width
        FROM pt WHERE line_no = 1),
-pr AS (SELECT pt.*, ph.width, regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+pr AS (SELECT pt.*, ph.width, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
        FROM pt LEFT JOIN ph USING (file_name, received_at) WHERE line_no > 1 AND text <> ''),
 pf AS (SELECT *, list_transform(raw, lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                                THEN replace(x[2:-2], '""', '"') ELSE x END) AS f FROM pr),
