@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ GRAM = LENGTH - (1 << DOUBLINGS) + 1
 FILTER_BITS = 24
 INDEX_BYTES = 1 << 20
 SEPARATOR = 0xFF  # in no UTF-8 text
+_PLACE = np.uint64((1 << 30) - 1)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -39,17 +39,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return empty
     hashes = SubstringHashes(data)
     at = np.arange(len(data) - GRAM + 1)
-    least, place = hashes.of(at, at + GRAM), at
-    grams = least
-    for k in range(DOUBLINGS):  # of equal hashes the rightmost
-        step = 1 << k
-        right = least[step:] <= least[:-step]
-        least = np.where(right, least[step:], least[:-step])
-        place = np.where(right, place[step:], place[:-step])
-    starts = np.arange(len(place))
-    text = np.searchsorted(offsets, starts, "right") - 1
-    inside = starts + LENGTH <= offsets[text + 1]
-    starts, place, text = starts[inside], place[inside], text[inside]
+    grams = hashes.of(at, at + GRAM)
+    # Upper hash bits over the place counted down: the least is the rightmost of equal hashes.
+    least = (grams & ~_PLACE) | (_PLACE - at.astype(np.uint64))
+    for k in range(DOUBLINGS):
+        least = np.minimum(least[: -(1 << k)], least[1 << k :])
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
+    starts = np.flatnonzero(text == np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[LENGTH - 1 :])
+    place, text = (_PLACE - (least[starts] & _PLACE)).astype(np.int64), text[starts]
     if not len(starts):
         return empty
     first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))
@@ -65,34 +62,47 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"anchor": stretches(data, offsets)[3].view(np.int64)})
 
 
-def _repeated_stretches(shared):
-    """Stretches whose anchor may occur again; a content comes once a block, further copies are null."""
+class Filter:
+    """A bitmap of fixed size over the low bits of hashes: it may pass others, but never loses one."""
+
+    def __init__(self, hashes: DataFrame):
+        """``hashes`` has one column of longs; only the bitmap's used bytes reach the driver."""
+        bit = F.col(hashes.columns[0]).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+        value = F.expr("shiftleft(1, cast(bit & 7 as int))")
+        used = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("octet")).agg(F.bit_or(value).alias("bits")).toArrow()
+        octets = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+        octets[used["octet"].to_numpy()] = used["bits"].to_numpy()
+        self.shared = hashes.sparkSession.sparkContext.broadcast(octets.tobytes())
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
+        octets = np.frombuffer(self.shared.value, np.uint8)[(bit >> np.uint64(3)).astype(np.int64)]
+        return ((octets >> (bit & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def spot_hash(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of a place in a text."""
+    return mixed(keys.view(np.uint64) * np.uint64(3) + starts.astype(np.uint64))
+
+
+def _places(again: Filter, chosen: Filter | None):
+    """Stretches whose anchor passes ``again``; with ``chosen``, those at chosen places only, with their bytes."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        maybe = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for first, data, offsets in text_blocks(batch.column("text")):
                 text, a, b, anchor, content = stretches(data, offsets)
-                bit = anchor >> np.uint64(64 - FILTER_BITS)
-                again = np.flatnonzero((maybe[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
-                if not len(again):
-                    continue
-                text, a, b, anchor, content = (x[again] for x in (text, a, b, anchor, content))
-                order = np.argsort(content, kind="stable")
-                new = np.zeros(len(order), bool)
-                new[order] = np.append(True, content[order][1:] != content[order][:-1])
-                raw = data.tobytes()
-                bodies = [raw[x:y] if n else None for x, y, n in zip(a.tolist(), b.tolist(), new.tolist(), strict=True)]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "key": keys[first + text],
-                        "start": a - offsets[text],
-                        "anchor": anchor.view(np.int64),
-                        "content": content.view(np.int64),
-                        "body": pa.array(bodies, pa.binary()),
-                    }
-                )
+                spot = spot_hash(keys[first + text], a - offsets[text])
+                some = again.passes(anchor) & (True if chosen is None else chosen.passes(spot))
+                text, a, b, anchor, content, spot = (x[some] for x in (text, a, b, anchor, content, spot))
+                row = {"key": keys[first + text], "start": a - offsets[text], "anchor": anchor.view(np.int64)}
+                if chosen is None:
+                    row |= {"size": b - a, "content": content.view(np.int64), "spot": spot.view(np.int64)}
+                else:
+                    raw = data.tobytes()
+                    row["body"] = pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
+                yield pa.RecordBatch.from_pydict(row)
 
     return emit
 
@@ -156,46 +166,34 @@ class RunLengthIndex:
 
 
 def _long_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by anchor; yields the parts of each content that occur elsewhere."""
-
-    def of_block(rows: list[tuple]) -> pa.RecordBatch:
-        contents, found = [], []
-        alone: dict[int, int] = {}
-        for anchor, *_ in rows:
-            alone[anchor] = alone.get(anchor, 0) + 1
-        compare = []
-        for anchor, content, copies, body in rows:
-            if copies > 1:
-                contents.append(content)
-                found.append([{"first": 0, "last": len(body)}])
-            if alone[anchor] > 1:
-                compare.append((content, copies, body))
-        if compare:
-            sizes = np.array([len(body) + 1 for _, _, body in compare])
-            starts = np.cumsum(sizes) - sizes
-            data = np.frombuffer(b"".join(body + bytes([SEPARATOR]) for _, _, body in compare), np.uint8)
-            long = RunLengthIndex(data, starts).matching_statistics() >= LENGTH
-            for (content, copies, body), start in zip(compare, starts.tolist(), strict=True):
-                if copies == 1 and len(body) >= LENGTH:
-                    hit = np.flatnonzero(long[start : start + len(body) - LENGTH + 1])
-                    if len(hit):
-                        cuts = np.flatnonzero(np.diff(hit) > 1)
-                        low, high = hit[np.append(0, cuts + 1)], hit[np.append(cuts, len(hit) - 1)]
-                        contents.append(content)
-                        found.append([{"first": x, "last": y + LENGTH} for x, y in zip(low.tolist(), high.tolist(), strict=True)])
-        kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-        return pa.RecordBatch.from_arrays([pa.array(contents, pa.int64()), pa.array(found, kind)], ["content", "parts"])
-
-    held, size = [], 0
-    for batch in chain(batches, [None]):
-        for row in [] if batch is None else zip(*(c.to_pylist() for c in batch.columns), strict=True):
+    """Rows (key, start, anchor, body) come sorted by anchor; yields the ranges that occur elsewhere."""
+
+    def of_block(keys: list[int], starts: list[int], bodies: list[bytes]) -> pa.RecordBatch:
+        sizes = np.array([len(body) + 1 for body in bodies])
+        heads = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(body + bytes([SEPARATOR]) for body in bodies), np.uint8)
+        owner = np.repeat(np.arange(len(bodies)), sizes)
+        at = np.arange(len(data))
+        # A match may run on into the next stretch; only what lies inside its own counts.
+        long = (RunLengthIndex(data, heads).matching_statistics() >= LENGTH) & (at + LENGTH < (heads + sizes)[owner])
+        hit = np.flatnonzero(long)
+        first = np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0))[: len(hit)]
+        low, high = hit[first], hit[np.append(first[1:], True)[: len(hit)]]
+        whose = owner[low]
+        shift = np.array(starts)[whose] - heads[whose]
+        return pa.RecordBatch.from_pydict({"key": np.array(keys)[whose], "first": low + shift, "last": high + LENGTH + shift})
+
+    held: list[tuple] = []
+    size = 0
+    for batch in batches:
+        for row in zip(*(batch.column(k).to_pylist() for k in ("anchor", "key", "start", "body")), strict=True):
             if size >= INDEX_BYTES and row[0] != held[-1][0]:
-                yield of_block(held)
+                yield of_block(*map(list, list(zip(*held, strict=True))[1:]))
                 held, size = [], 0
             held.append(row)
             size += len(row[3])
     if held:
-        yield of_block(held)
+        yield of_block(*map(list, list(zip(*held, strict=True))[1:]))
 
 
 def _without(text: pa.Array, parts: pa.Array) -> pa.Array:
@@ -221,27 +219,26 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     also start anywhere else, in the same text or another.  Null and short texts
     have none.
     """
-    texts = docs.where(F.octet_length("text") >= LENGTH)
-    again = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count().where("count > 1")
-    # Which anchors occur again, by their top bits: a filter of fixed size, exact joins follow.
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = again.groupBy(F.shiftright(bit, 3).alias("octet")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 7 as int))")).alias("bits"))
-    found = words.toArrow()
-    maybe = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    maybe[found["octet"].to_numpy()] = found["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(maybe.tobytes())
-
-    schema = "key long, start long, anchor long, content long, body binary"
-    places = materialize(texts.select("key", "text").mapInArrow(_repeated_stretches(shared), schema), "repeated-stretches")
-    distinct = places.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.max("body").alias("body"))
-    ordered = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    matches = ordered.select("anchor", "content", "copies", "body").mapInArrow(
-        _long_matches, "content long, parts array<struct<first:int,last:int>>"
+    texts = docs.where(F.octet_length("text") >= LENGTH).select("key", "text")
+    anchors = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
+    again = Filter(anchors.where("count > 1").select("anchor"))
+    schema = "key long, start long, anchor long, size long, content long, spot long"
+    places = materialize(texts.mapInArrow(_places(again, None), schema), "repeated-stretches")
+
+    # Equal stretches repeat as a whole; where an anchor has different ones, one of each is compared.
+    contents = materialize(
+        places.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min("spot").alias("spot")), "stretch-contents"
     )
-    marked = spread_join(places.select("key", "start", "content"), matches, "content", salts=8)
-    moved = marked.select("key", "start", F.explode("parts").alias("part"))
-    moved = moved.select("key", F.struct((F.col("start") + F.col("part.first")).alias("first"), (F.col("start") + F.col("part.last")).alias("last")).alias("part"))
-    return moved.groupBy("key").agg(F.collect_set("part").alias("parts"))
+    mixed_anchors = contents.groupBy("anchor").count().where("count > 1").select("anchor")
+    chosen = Filter(contents.join(mixed_anchors, "anchor").select("spot"))
+    bodies = texts.mapInArrow(_places(again, chosen), "key long, start long, anchor long, body binary")
+    bodies = bodies.repartition("anchor").sortWithinPartitions("anchor")
+    partly = bodies.mapInArrow(_long_matches, "key long, first long, last long")
+
+    copied = contents.where("copies > 1").select("content").distinct()
+    wholly = spread_join(places.select("key", "start", "size", "content"), copied, "content", salts=8)
+    ranges = wholly.select("key", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last")).unionByName(partly)
+    return ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
