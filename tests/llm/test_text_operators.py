@@ -184,7 +184,7 @@ def test_secrets_of_known_formats_and_random_strings(spark, odd_docs):
     lines += ["see kJ8vQz2LmX0pRt5wYb7NcD4fGh1sUa in notes", "internationalization_of_identifiers"]
     rng = random.Random(2)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    tokens = [("".join(rng.choices(alphabet, k=40)), True) for _ in range(300)]
+    tokens = [("".join(rng.choices(alphabet, k=40)), True) for _ in range(3000)]
     tokens += [(word + "_" + other, False) for word in WORDS for other in ("internationalization", "identifiers_of", "notes")]
     ratios = secrets.train_log_ratios(spark.createDataFrame([*tokens, (None, True), ("é", False)], "token string, random boolean"))
     docs = spark.createDataFrame(list(enumerate(lines)), "k int, text string")
