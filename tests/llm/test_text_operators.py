@@ -95,13 +95,15 @@ def test_simhash_links_reach_every_close_pair_of_a_dense_group(spark):
             assert root(int(signed[k])) == root(int(signed[j]))
 
 
-def test_repeats_match_counting_every_string(spark, no_docs):
+@pytest.mark.parametrize("crowded_above", [repeats.CROWDED, 1])
+def test_repeats_match_counting_every_string(spark, no_docs, crowded_above):
     shared = prose(3, 60)
     texts = [*ODD_TEXTS, "a" + shared, shared[40:330] + "q" * 230, "ab" * 200, shared[:199], "-".join(shared[:300])]
+    texts += [prose(k, 30) + shared[20:280] + prose(k + 50, 30) for k in range(100, 120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     raw = [(text or "").encode() for text in texts]
     seen = Counter(t[i : i + 200] for t in raw for i in range(len(t) - 199))
-    got = by_id(repeats.remove_repeats(docs))
+    got = by_id(repeats.remove_repeats(docs, crowded_above))
     for k, t in enumerate(raw):
         gone = np.zeros(len(t) + 1, bool)
         for i in range(len(t) - 199):

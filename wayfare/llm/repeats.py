@@ -6,6 +6,10 @@ occur again are looked at, and stretches are compared where their anchors are
 equal.  Each task indexes blocks of such stretches by their suffixes, keeps the
 places where runs of the Burrows-Wheeler transform end, and reads off for every
 position how long it matches elsewhere.
+
+A passage in very many texts has as many different stretches around its ends.
+Where one anchor has more of them than an index should hold, their strings are
+counted by hash instead, which spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ DOUBLINGS = 7  # anchors compete in windows of 2**7 starts
 GRAM = LENGTH - (1 << DOUBLINGS) + 1
 FILTER_BITS = 24
 INDEX_BYTES = 1 << 20
+CROWDED = 4096  # different stretches around one anchor that go into one index, at most
 SEPARATOR = 0xFF  # in no UTF-8 text
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -72,6 +77,7 @@ class Filter:
         used = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 3).alias("octet")).agg(F.bit_or(value).alias("bits")).toArrow()
         octets = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         octets[used["octet"].to_numpy()] = used["bits"].to_numpy()
+        self.empty = not octets.any()
         self.shared = hashes.sparkSession.sparkContext.broadcast(octets.tobytes())
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
@@ -85,8 +91,8 @@ def spot_hash(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(keys.view(np.uint64) * np.uint64(3) + starts.astype(np.uint64))
 
 
-def _places(again: Filter, chosen: Filter | None):
-    """Stretches whose anchor passes ``again``; with ``chosen``, those at chosen places only, with their bytes."""
+def _places(again: Filter, chosen: Filter | None = None, crowded: Filter | None = None):
+    """Stretches whose anchor passes ``again``; with ``chosen``, those at chosen places outside crowds, with their bytes."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +100,9 @@ def _places(again: Filter, chosen: Filter | None):
             for first, data, offsets in text_blocks(batch.column("text")):
                 text, a, b, anchor, content = stretches(data, offsets)
                 spot = spot_hash(keys[first + text], a - offsets[text])
-                some = again.passes(anchor) & (True if chosen is None else chosen.passes(spot))
+                some = again.passes(anchor)
+                if chosen is not None:
+                    some &= chosen.passes(spot) & ~crowded.passes(anchor)
                 text, a, b, anchor, content, spot = (x[some] for x in (text, a, b, anchor, content, spot))
                 row = {"key": keys[first + text], "start": a - offsets[text], "anchor": anchor.view(np.int64)}
                 if chosen is None:
@@ -107,6 +115,28 @@ def _places(again: Filter, chosen: Filter | None):
     return emit
 
 
+def _strings(chosen: Filter, crowded: Filter, again: Filter | None = None):
+    """Every 200-byte string of the chosen stretches in crowds, with its hash; with ``again``, those that pass it."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            for first, data, offsets in text_blocks(batch.column("text")):
+                text, a, b, anchor, _ = stretches(data, offsets)
+                some = crowded.passes(anchor) & chosen.passes(spot_hash(keys[first + text], a - offsets[text]))
+                if not some.any():
+                    continue
+                text, a, n = text[some], a[some], (b - a)[some] - LENGTH + 1
+                at = np.repeat(a - (np.cumsum(n) - n), n) + np.arange(n.sum())
+                text, string = np.repeat(text, n), SubstringHashes(data).of(at, at + LENGTH)
+                if again is not None:
+                    kept = again.passes(string)
+                    text, at, string = text[kept], at[kept], string[kept]
+                yield pa.RecordBatch.from_pydict({"key": keys[first + text], "start": at - offsets[text], "string": string.view(np.int64)})
+
+    return emit
+
+
 class RunLengthIndex:
     """Suffix order of a block of stretches, kept where its Burrows-Wheeler transform starts a new run."""
 
@@ -212,7 +242,17 @@ def _without(text: pa.Array, parts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct(kind))
 
 
-def repeated_parts(docs: DataFrame) -> DataFrame:
+def _crowded_matches(texts: DataFrame, chosen: Filter, crowded: Filter) -> DataFrame:
+    """Ranges (key, first, last) of the strings that occur again among the chosen stretches in crowds."""
+    schema = "key long, start long, string long"
+    counts = texts.mapInArrow(_strings(chosen, crowded), schema).groupBy("string").count()
+    repeated = materialize(counts.where("count > 1").select("string"), "repeated-strings")
+    hits = texts.mapInArrow(_strings(chosen, crowded, Filter(repeated)), schema)
+    found = spread_join(hits, repeated, "string", salts=8)
+    return found.select("key", F.col("start").alias("first"), (F.col("start") + LENGTH).alias("last"))
+
+
+def repeated_parts(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
     """Byte ranges of texts that repeat, by text ``key``: ``key``, ``parts`` (array of first, last; they may overlap).
 
     ``docs`` has ``key`` and ``text``.  A range covers 200-byte strings that
@@ -223,17 +263,21 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     anchors = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
     again = Filter(anchors.where("count > 1").select("anchor"))
     schema = "key long, start long, anchor long, size long, content long, spot long"
-    places = materialize(texts.mapInArrow(_places(again, None), schema), "repeated-stretches")
+    places = materialize(texts.mapInArrow(_places(again), schema), "repeated-stretches")
 
     # Equal stretches repeat as a whole; where an anchor has different ones, one of each is compared.
     contents = materialize(
         places.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min("spot").alias("spot")), "stretch-contents"
     )
-    mixed_anchors = contents.groupBy("anchor").count().where("count > 1").select("anchor")
-    chosen = Filter(contents.join(mixed_anchors, "anchor").select("spot"))
-    bodies = texts.mapInArrow(_places(again, chosen), "key long, start long, anchor long, body binary")
+    mixed_anchors = materialize(contents.groupBy("anchor").count().where("count > 1"), "mixed-anchors")
+    chosen = Filter(spread_join(contents.select("anchor", "spot"), mixed_anchors.select("anchor"), "anchor", salts=8).select("spot"))
+    # An anchor belongs to the crowds if it passes this filter, so each is looked at in one way only.
+    crowded = Filter(mixed_anchors.where(F.col("count") > crowded_above).select("anchor"))
+    bodies = texts.mapInArrow(_places(again, chosen, crowded), "key long, start long, anchor long, body binary")
     bodies = bodies.repartition("anchor").sortWithinPartitions("anchor")
     partly = bodies.mapInArrow(_long_matches, "key long, first long, last long")
+    if not crowded.empty:
+        partly = partly.unionByName(_crowded_matches(texts, chosen, crowded))
 
     copied = contents.where("copies > 1").select("content").distinct()
     wholly = spread_join(places.select("key", "start", "size", "content"), copied, "content", salts=8)
@@ -241,7 +285,7 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     return ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
     """Sizes and digest of every text without its repeated parts: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``.
 
     Rows that repeat a document count as copies of it.
@@ -249,7 +293,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     _without.__annotations__ = {"text": pa.Array, "parts": pa.Array, "return": pa.Array}
     without = F.arrow_udf(_without, "struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string>")
-    joined = keyed.join(repeated_parts(keyed), "key", "left")
+    joined = keyed.join(repeated_parts(keyed, crowded_above), "key", "left")
     return joined.select("doc_id", without("text", "parts").alias("out")).select("doc_id", "out.*")
 
 
