@@ -97,35 +97,38 @@ def start_daily_legs(
 
     A row is on time when its delivery's calendar day is at most
     ``max_days_late`` days after its flight day; later rows go to
-    ``result_dir/late`` and do not count.  The event-time watermark on the
-    flight day (``max_days_late + margin_days`` behind the newest day seen)
-    lets Spark drop the state of days that can no longer change; rows arrive
-    in delivery order, so no on-time row falls behind it.
-
-    Three queries share the source: rows per day, distinct passengers per
-    day (deduplicated on (day, passenger)), and the late rows.
+    ``result_dir/late`` and do not count.  The event time is the flight day,
+    or the delivery's day for a flight still ahead of it, so the watermark
+    (``max_days_late + margin_days`` behind the newest event time) follows the
+    deliveries and a flight dated far ahead closes no day.  Rows arrive in
+    delivery order, so no on-time row falls behind it.
+
+    Three queries share the source: rows per day, the passengers of each day
+    (once per event time), and the late rows.
     """
     rows = loaded_rows_stream(spark, loaded_dir).withColumn("flight_day", lenient_day("flight_date"))
     days_late = F.datediff(F.to_date("received_at"), F.col("flight_day"))
     on_time = (
         rows.where(days_late <= max_days_late)
-        .withColumn("event_time", F.col("flight_day").cast("timestamp"))
+        .withColumn("event_time", F.least("flight_day", F.to_date("received_at")).cast("timestamp"))
         .withWatermark("event_time", f"{max_days_late + margin_days} days")
     )
-    legs = on_time.groupBy("event_time").agg(F.count(F.lit(1)).alias("legs"))
-    passengers = (
-        on_time.dropDuplicates(["event_time", "passenger_id"]).groupBy("event_time").agg(F.count(F.lit(1)).alias("passengers"))
-    )
+    legs = on_time.groupBy("event_time", "flight_day").agg(F.count(F.lit(1)).alias("legs"))
+    passengers = on_time.select("event_time", "flight_day", "passenger_id").dropDuplicates()
     late = rows.where(days_late > max_days_late).select(
         "file_name", "line_no", "flight_day", "received_at", days_late.cast("int").alias("days_late")
     )
     q_legs = _start(
-        legs, "update", lambda df, i: merge_snapshot(df, f"{result_dir}/legs", ["event_time"], i), f"{checkpoint_dir}/legs", available_now
+        legs,
+        "update",
+        lambda df, i: merge_snapshot(df, f"{result_dir}/legs", ["event_time", "flight_day"], i),
+        f"{checkpoint_dir}/legs",
+        available_now,
     )
     q_pass = _start(
         passengers,
-        "update",
-        lambda df, i: merge_snapshot(df, f"{result_dir}/passengers", ["event_time"], i),
+        "append",
+        lambda df, i: write_once(df, f"{result_dir}/passengers/batch={batch_tag(i)}"),
         f"{checkpoint_dir}/passengers",
         available_now,
     )
@@ -144,8 +147,8 @@ def read_frequent_flyers(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def read_daily_legs(spark: SparkSession, result_dir: str) -> DataFrame:
-    legs = latest_snapshot(spark, f"{result_dir}/legs")
-    passengers = latest_snapshot(spark, f"{result_dir}/passengers")
-    return legs.join(passengers, "event_time").select(
-        F.to_date("event_time").alias("flight_day"), "legs", "passengers"
-    )
+    """Legs and distinct passengers per flight day, over all batches so far."""
+    legs = latest_snapshot(spark, f"{result_dir}/legs").groupBy("flight_day").agg(F.sum("legs").alias("legs"))
+    seen = spark.read.parquet(f"{result_dir}/passengers")
+    passengers = seen.groupBy("flight_day").agg(F.count_distinct("passenger_id").alias("passengers"))
+    return legs.join(passengers, "flight_day")
