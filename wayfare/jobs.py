@@ -95,6 +95,10 @@ def companion_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.companion_groups(_legs(spark, tables_dir), more_than=3)
 
 
+def companion_group_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companions.companion_group_trips(_legs(spark, tables_dir), more_than=3, max_gap_days=3)
+
+
 def frequent_trios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companions.frequent_trios(_legs(spark, tables_dir), more_than=3)
 
@@ -192,6 +196,10 @@ def top_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.top_routes_per_month(_legs(spark, tables_dir), k=5)
 
 
+def route_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.route_seasonality(_legs(spark, tables_dir))
+
+
 def passenger_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.passenger_home_country(_legs(spark, tables_dir))
 
@@ -254,6 +262,10 @@ def same_name_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.same_name_passengers(read_passengers(spark, tables_dir))
 
 
+def passenger_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.passenger_duplicate_candidates(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
+
+
 def age_gender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.age_gender_profile(_legs(spark, tables_dir), read_passengers(spark, tables_dir))
 

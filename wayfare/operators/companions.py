@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
-from wayfare.operators.graph import connected_components
+from wayfare.operators.calendar import trip_days
+from wayfare.operators.graph import connected_components, spread_join
 from wayfare.operators.sequences import explode_count, top_k_per_group
 from wayfare.session import materialize
 
@@ -284,6 +285,44 @@ def companion_groups(legs: DataFrame, more_than: int = 3, *, bucket_size: int =
     )
 
 
+def companion_group_trips(legs: DataFrame, more_than: int = 3, max_gap_days: int = 3) -> DataFrame:
+    """Trips that a travel group took together, with the group's size.
+
+    Passengers are linked over a set of flights if each has a trip of exactly
+    these flights and they are companions (``companion_edges``); a group is all
+    that such links join.  Its days are those of its smallest passenger id.
+    Sets are compared by their size and two hashes that do not depend on order,
+    so a trip of very many flights stays one small row.
+    """
+    flights = legs.select("passenger_id", "flight_id", lenient_day("flight_date").alias("day")).distinct()
+    days = trip_days(legs, max_gap_days).select("passenger_id", "day", "trip_no")
+    taken = flights.join(days, ["passenger_id", "day"]).groupBy("passenger_id", "trip_no", "flight_id").agg(
+        F.min("day").alias("start_day"), F.max("day").alias("end_day")
+    )
+    trips = taken.groupBy("passenger_id", "trip_no").agg(
+        F.struct(
+            F.count("flight_id").alias("flights"),
+            F.bit_xor(F.xxhash64("flight_id")).alias("one"),
+            F.bit_xor(F.xxhash64(F.lit(1), "flight_id")).alias("two"),
+        ).alias("route"),
+        F.struct(F.min("start_day").alias("start_day"), F.max("end_day").alias("end_day")).alias("days"),
+    )
+    trips = trips.groupBy("passenger_id", "route").agg(F.min("days").alias("days"))
+    shared = trips.groupBy("route").count().where("count > 1").select("route")
+    # Written once, so that the numbers given here stay the same in every use.
+    members = materialize(
+        spread_join(trips, shared, "route").withColumn("member", F.monotonically_increasing_id()), "shared-trips"
+    )
+    ends = [members.select(F.col("passenger_id").alias(end), "route", F.col("member").alias(f"{end}_member")) for end in ("src", "dst")]
+    links = spread_join(companion_edges(legs, more_than), ends[0], "src").join(ends[1], ["dst", "route"])
+    groups = connected_components(links.select(F.col("src_member").alias("src"), F.col("dst_member").alias("dst")))
+    first = F.min(F.struct("passenger_id", "days", "route.flights")).alias("first")
+    found = members.join(groups, members.member == groups.node).groupBy("label").agg(first, F.count(F.lit(1)).alias("group_size"))
+    return found.select(
+        F.col("first.passenger_id").alias("group_id"), "first.days.start_day", "first.days.end_day", "first.flights", "group_size"
+    )
+
+
 def frequent_trios(legs: DataFrame, more_than: int = 3, *, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Trios of passengers who were all on more than ``more_than`` of the same flights.
 
@@ -438,6 +477,28 @@ SELECT node AS passenger_id, group_id, COUNT(*) OVER (PARTITION BY group_id) AS
 """
 )
 
+COMPANION_GROUP_TRIPS_SQL = (
+    "WITH RECURSIVE "
+    + _PAIR_COUNTS_NO_SELF_SQL
+    + """,
+r AS (SELECT DISTINCT passenger_id, flight_id, {day} AS day FROM legs),
+s AS (SELECT *, CASE WHEN day - lag(day) OVER w <= 3 THEN 0 ELSE 1 END AS fresh
+      FROM (SELECT DISTINCT passenger_id, day FROM r) WINDOW w AS (PARTITION BY passenger_id ORDER BY day)),
+n AS (SELECT *, SUM(fresh) OVER (PARTITION BY passenger_id ORDER BY day ROWS UNBOUNDED PRECEDING) AS trip_no FROM s),
+t AS (SELECT passenger_id, trip_no, min(day) AS start_day, max(day) AS end_day, list_sort(list(DISTINCT flight_id)) AS route
+      FROM r JOIN n USING (passenger_id, day) GROUP BY 1, 2),
+u AS (SELECT passenger_id, route, min(start_day) AS start_day, min(end_day) AS end_day FROM t GROUP BY 1, 2),
+e AS (SELECT a.route, d.p, d.q FROM d JOIN u a ON a.passenger_id = d.p JOIN u b ON b.passenger_id = d.q AND b.route = a.route
+      WHERE d.c > 3),
+reach(route, node, other) AS (SELECT route, p, p FROM e
+      UNION SELECT reach.route, reach.node, e.q FROM reach JOIN e ON e.route = reach.route AND e.p = reach.other),
+g AS (SELECT route, node, min(other) AS group_id FROM reach GROUP BY 1, 2)
+SELECT group_id, any_value(u.start_day) AS start_day, any_value(u.end_day) AS end_day, any_value(len(g.route)) AS flights,
+       COUNT(*) AS group_size
+FROM g JOIN u ON u.passenger_id = g.group_id AND u.route = g.route GROUP BY group_id, g.route
+""".replace("{day}", LENIENT_DAY_SQL)
+)
+
 FREQUENT_TRIOS_SQL = """
 WITH f AS (SELECT DISTINCT flight_id, passenger_id FROM legs),
 fp AS (SELECT a.passenger_id AS p1, b.passenger_id AS p2 FROM f a JOIN f b

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.operators.activity import flights_per_passenger
+from wayfare.operators.companions import weighted_pairs
+from wayfare.operators.graph import spread_join
 from wayfare.operators.sequences import carry_before
 
 RECORD_FIELDS = ["first_name", "last_name", "age", "gender"]
@@ -100,15 +102,31 @@ def _name_key(c: str) -> F.Column:
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
-def same_name_passengers(passengers: DataFrame) -> DataFrame:
-    """Name keys (trimmed, lower-cased first and last name) held by two or more ids."""
-    keyed = passengers.select(
+def _named(passengers: DataFrame) -> DataFrame:
+    """Passenger ids with their name keys, for rows that have both names."""
+    return passengers.select(
         "passenger_id", _name_key("first_name").alias("first_key"), _name_key("last_name").alias("last_key")
     ).where(
         F.col("first_key").isNotNull() & (F.col("first_key") != "") & F.col("last_key").isNotNull() & (F.col("last_key") != "")
     )
+
+
+def passenger_duplicate_candidates(legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Pairs of ids that may be one person: a common name key and at least one common flight.
+
+    Ids meet per flight and name, so a frequent name does not pair all who bear it.
+    """
+    shared_names = same_name_passengers(passengers).select("first_key", "last_key")
+    named = _named(passengers).distinct().join(shared_names, ["first_key", "last_key"])
+    flown = spread_join(legs.select("passenger_id", "flight_id").distinct(), named, "passenger_id").withColumn("n", F.lit(1))
+    pairs = weighted_pairs(flown, ("flight_id", "first_key", "last_key"), include_self=False)
+    return pairs.groupBy("passenger_id_1", "passenger_id_2").agg(F.count_distinct("flight_id").alias("shared_flights"))
+
+
+def same_name_passengers(passengers: DataFrame) -> DataFrame:
+    """Name keys (trimmed, lower-cased first and last name) held by two or more ids."""
     return (
-        keyed.groupBy("first_key", "last_key")
+        _named(passengers).groupBy("first_key", "last_key")
         .agg(
             F.count_distinct("passenger_id").alias("ids"),
             F.min("passenger_id").alias("min_id"),
@@ -163,6 +181,16 @@ SELECT f AS first_key, l AS last_key, COUNT(DISTINCT passenger_id) AS ids, min(p
 FROM k WHERE f IS NOT NULL AND f <> '' AND l IS NOT NULL AND l <> '' GROUP BY 1, 2 HAVING COUNT(DISTINCT passenger_id) > 1
 """
 
+PASSENGER_DUPLICATE_CANDIDATES_SQL = """
+WITH k AS (SELECT DISTINCT passenger_id, lower(regexp_replace(first_name, '^\\s+|\\s+$', '', 'g')) AS f,
+                  lower(regexp_replace(last_name, '^\\s+|\\s+$', '', 'g')) AS l FROM passengers),
+s AS (SELECT DISTINCT a.passenger_id AS p, b.passenger_id AS q FROM k a JOIN k b
+      ON a.f = b.f AND a.l = b.l AND a.passenger_id < b.passenger_id WHERE a.f <> '' AND a.l <> ''),
+g AS (SELECT DISTINCT passenger_id, flight_id FROM legs)
+SELECT p AS passenger_id_1, q AS passenger_id_2, COUNT(*) AS shared_flights
+FROM s JOIN g a ON a.passenger_id = p JOIN g b ON b.passenger_id = q AND b.flight_id = a.flight_id GROUP BY 1, 2
+"""
+
 AGE_GENDER_PROFILE_SQL = """
 WITH c AS (SELECT passenger_id, COUNT(*) AS n FROM legs GROUP BY 1)
 SELECT CAST(floor(p.age / 10.0) * 10 AS INT) AS age_band, p.gender, COUNT(*) AS passengers, CAST(SUM(c.n) AS BIGINT) AS flights

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.countries import clean_country
 from wayfare.functions.dates import LENIENT_DAY_SQL, day_year_month, lenient_day
 from wayfare.operators.sequences import top_k_per_group
 from wayfare.session import materialize
@@ -69,6 +70,38 @@ def top_routes_per_month(legs: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("year_month", F.col("rank").cast("int"), "origin", "destination", "flights", "rows")
 
 
+def route_seasonality(legs: DataFrame) -> DataFrame:
+    """Distinct flights of every route per calendar month, all years together, against its average month.
+
+    A route joins two cleaned, known countries.  It gets a row for each month
+    from 1 to 12: ``flights``, their ``share`` of the route's flights and
+    ``seasonal_index``, which is 1 in an average month.
+    """
+    rows = legs.select(
+        "flight_id",
+        clean_country("origin").alias("origin"),
+        clean_country("destination").alias("destination"),
+        lenient_day("flight_date").alias("day"),
+    ).where("origin is not null and destination is not null and day is not null")
+    monthly = rows.groupBy("origin", "destination", F.month("day").alias("month")).agg(
+        F.count_distinct(F.struct("flight_id", F.year("day"))).alias("flights")
+    )
+    # At most twelve entries per route.
+    per_route = monthly.groupBy("origin", "destination").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "flights"))).alias("by_month"), F.sum("flights").alias("total")
+    )
+    months = per_route.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
+    flights = F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0))
+    return months.select(
+        "origin",
+        "destination",
+        "month",
+        flights.cast("long").alias("flights"),
+        (flights / F.col("total")).alias("share"),
+        (flights / (F.col("total") / 12)).alias("seasonal_index"),
+    )
+
+
 def passenger_home_country(legs: DataFrame) -> DataFrame:
     """Each passenger's most frequent origin (exact text, non-null), ties to the smaller text.
 
@@ -178,3 +211,15 @@ WITH c AS (SELECT passenger_id, origin, COUNT(*) AS n FROM legs WHERE origin IS
 r AS (SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY n DESC, origin) AS rk FROM c)
 SELECT passenger_id, origin AS home_country, n AS departures FROM r WHERE rk = 1
 """
+
+ROUTE_SEASONALITY_SQL = """
+WITH r AS (SELECT flight_id, nullif(lower(regexp_replace(origin, '^\\s+|\\s+$', '', 'g')), '') AS origin,
+                  nullif(lower(regexp_replace(destination, '^\\s+|\\s+$', '', 'g')), '') AS destination, {day} AS d FROM legs),
+m AS (SELECT origin, destination, month(d) AS month, COUNT(DISTINCT (flight_id, year(d))) AS flights FROM r
+      WHERE origin IS NOT NULL AND destination IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT origin, destination, CAST(SUM(flights) AS DOUBLE) AS total FROM m GROUP BY 1, 2),
+c AS (SELECT t.*, CAST(k.month AS INT) AS month FROM t, range(1, 13) k(month))
+SELECT c.origin, c.destination, c.month, coalesce(m.flights, 0) AS flights, coalesce(m.flights, 0) / total AS share,
+       coalesce(m.flights, 0) / (total / 12) AS seasonal_index
+FROM c LEFT JOIN m ON m.origin = c.origin AND m.destination = c.destination AND m.month = c.month
+""".replace("{day}", LENIENT_DAY_SQL)
