@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from helpers import rows_of
+from helpers import passengers_df, rows_of
 
-from wayfare.sources.tables import FEED_LINES_SCHEMA
-from wayfare.streaming import aggregates, feed_load
+from wayfare.sources.tables import FEED_LINES_SCHEMA, PASSENGER_UPDATES_SCHEMA
+from wayfare.streaming import aggregates, feed_load, upserts
 
 
 def _land(spark, landing: str, month: int, lines: list[str]) -> None:
@@ -36,3 +36,20 @@ def test_a_flight_dated_far_ahead_loses_no_on_time_row(spark):
     # 2020-01-09 came in on 2020-03-10, one day within the 62 days.
     assert got == [("2020-01-08", 1, 1), ("2020-01-09", 1, 1), ("2020-02-03", 2, 2), ("2020-03-01", 2, 1), ("2021-01-20", 2, 1)]
     assert rows_of(spark.read.parquet(f"{work}/result/late")) == []
+
+
+def test_an_older_change_after_a_restart_replaces_nothing(spark):
+    work = tempfile.mkdtemp(prefix="wayfare-test-")
+    at = dt.datetime(2020, 1, 1)
+    # People and changes made up for this test.
+    base = passengers_df(spark, [(1, "Runa", "Vik", 40, "F"), (2, "Ebbe", "Holm"), (2, "Ebbe", "Holm"), (3, "Sol", "Dahl")])
+    arrivals = [
+        [(5, 1, at, "upsert", "Runa", "Lund", 41, "F"), (6, 3, at, "delete", None, None, None, None)],
+        [(4, 1, at, "upsert", "Runa", "Berg", 40, "F"), (2, 3, at, "upsert", "Sol", "Moe", 9, None), (6, 3, at, "delete", None, None, None, None)],
+        [(7, 4, at, "upsert", "Liv", None, None, None)],
+    ]
+    for k, changes in enumerate(arrivals):
+        spark.createDataFrame(changes, PASSENGER_UPDATES_SCHEMA).coalesce(1).write.parquet(f"{work}/changes/arrival={k}")
+        upserts.start_passenger_upserts(spark, base, f"{work}/changes/*", f"{work}/result", f"{work}/checkpoint").awaitTermination()
+    got = sorted(rows_of(upserts.read_passenger_table(spark, base, f"{work}/result")))
+    assert got == [(1, "Runa", "Lund", 41, "F", 5), (2, "Ebbe", "Holm", None, None, None), (4, "Liv", None, None, None, 7)]
