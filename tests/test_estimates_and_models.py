@@ -6,8 +6,11 @@ import math
 import os
 
 from oracle import duck_rows
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from wayfare import jobs
+from wayfare.functions.dates import lenient_day
 from wayfare.operators import models
 from wayfare.sources.tables import read_legs
 
@@ -63,9 +66,34 @@ def test_similar_passengers_find_the_exact_pairs(spark, tables_root):
 
 def test_link_prediction_beats_chance_on_held_out_year(spark, tables_root):
     legs = read_legs(spark, os.path.join(tables_root, "sf0.001"))
-    model = models.companion_link_model(legs, window_days=365)
-    assert model.holdout_auc > 0.6
-    assert set(model.scores.columns) == {"passenger_id_1", "passenger_id_2", "shared_flights", "days_since_last", "score"}
+    end = models.day_after_last(legs)
+    before = F.date_sub(end, 365)
+    model = models.companion_link_model(legs, before)
+    held_out = model.transform(models.labelled_pairs(legs, before, end))
+    assert BinaryClassificationEvaluator(labelCol="label").evaluate(held_out) > 0.6
+
+
+def test_link_prediction_ranks_at_most_k_companions(spark, tables_root):
+    legs = read_legs(spark, os.path.join(tables_root, "sf0.001"))
+    ranks: dict[int, list[int]] = {}
+    for r in models.companion_link_prediction(legs, k=3).orderBy("passenger_id", "rank").collect():
+        ranks.setdefault(r["passenger_id"], []).append(r["rank"])
+        assert 0 <= r["score"] <= 1 and r["companion_id"] != r["passenger_id"]
+    assert ranks and all(got == list(range(1, len(got) + 1)) and len(got) <= 3 for got in ranks.values())
+
+
+def test_return_scores_rank_who_flew_and_ignore_later_rows(spark, tables_root):
+    legs = read_legs(spark, os.path.join(tables_root, "sf0.01"))
+    day = lenient_day("flight_date")
+    scores = models.passenger_return_scores(legs, "2019-01-01")
+    flew = legs.where(F.year(day) == 2019).select("passenger_id", F.lit(1.0).alias("flew")).distinct()
+    judged = scores.join(flew, "passenger_id", "left").fillna(0.0, ["flew"]).cache()
+    ranking = BinaryClassificationEvaluator(labelCol="flew", rawPredictionCol="score")
+    assert ranking.evaluate(judged) >= 0.7
+    mean_score, share = judged.agg(F.avg("score"), F.avg("flew")).first()
+    assert abs(mean_score - share) <= 0.15
+    earlier = dict(models.passenger_return_scores(legs.where(day < "2019-01-01"), "2019-01-01").collect())
+    assert all(abs(earlier[r["passenger_id"]] - r["score"]) < 1e-6 for r in judged.collect())
 
 
 def test_forecast_covers_the_next_twelve_months(spark, tables_root):

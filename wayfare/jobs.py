@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import activity, approx, calendar, companions, itineraries, models, quality, records, routes
-from wayfare.plans import export, ingest, reports
+from wayfare.plans import erasure, export, ingest, reports
 from wayfare.session import materialize, new_output_dir
 from wayfare.sources import csv_io, feeds
 from wayfare.sources.tables import read_feed_lines, read_legs, read_passenger_updates, read_passengers
@@ -118,6 +118,10 @@ def next_destination_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.next_destination_model(_legs(spark, tables_dir))
 
 
+def journey_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.journey_demand(_legs(spark, tables_dir))
+
+
 def itinerary_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.itinerary_breaks(_legs(spark, tables_dir))
 
@@ -325,6 +329,21 @@ def partitioned_legs_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export.read_exported_legs(spark, out)
 
 
+def flight_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(routes.flight_master(_legs(spark, tables_dir)), "flights")
+
+
+def erase_deleted_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return erasure.erase_deleted_passengers(
+        spark,
+        _legs(spark, tables_dir),
+        read_passengers(spark, tables_dir),
+        read_passenger_updates(spark, tables_dir),
+        read_feed_lines(spark, tables_dir),
+        new_output_dir(spark, "erased"),
+    )
+
+
 # Approximate answers.
 
 
@@ -363,6 +382,10 @@ def companion_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame
     return models.companion_link_prediction(_legs(spark, tables_dir), window_days=365)
 
 
+def passenger_return_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.passenger_return_scores(_legs(spark, tables_dir), as_of="2019-01-01")
+
+
 # Steps of the batch reports, each run over the whole tables.
 
 

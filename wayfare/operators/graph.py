@@ -10,7 +10,9 @@ from wayfare.session import materialize, release
 SALTS = 32
 
 
-def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", salts: int = SALTS) -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner", salts: int = SALTS
+) -> DataFrame:
     """Join a table whose ``key`` may be one value in a large share of its rows with one row per key.
 
     Each key's left rows are dealt over ``salts`` parts by a hash of the whole
@@ -19,7 +21,8 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     """
     dealt = left.withColumn("__part", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
     copies = right.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    return dealt.join(copies, [key, "__part"], how).drop("__part")
+    keys = [key] if isinstance(key, str) else key
+    return dealt.join(copies, [*keys, "__part"], how).drop("__part")
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
+from wayfare.operators.quality import standardize_legs
 from wayfare.operators.sequences import carry_before, explode_count
 from wayfare.session import materialize
 
@@ -251,6 +252,49 @@ def itinerary_breaks(legs: DataFrame) -> DataFrame:
     )
 
 
+def journeys(legs: DataFrame) -> DataFrame:
+    """Every passenger's journeys: connecting legs joined from the first origin to the last destination.
+
+    Takes each passenger's distinct (day, flight, origin, destination) in that
+    order.  A leg continues the journey of the leg before it if it leaves from
+    where that one arrived, at most one day later, and does not fly straight
+    back.  Returns ``passenger_id``, ``journey_no``, ``origin``,
+    ``destination`` and ``legs``.
+    """
+    flown = standardize_legs(legs).select("passenger_id", F.col("flight_day").alias("day"), *ORDER_WITHIN_DAY).distinct()
+    # Days that cannot be read come first and share one bucket.
+    flown = flown.withColumn("bucket", F.coalesce("day", F.lit("0001-01-01").cast("date")))
+    flown = materialize(flown, "flown-legs")
+    order = ["day", *ORDER_WITHIN_DAY]
+    after = carry_before(flown, ["passenger_id"], "bucket", order, previous={"before": F.struct("day", "origin", "destination")})
+    last = F.col("before.v")
+    continues = (
+        (F.col("origin") == last["destination"])
+        & (F.datediff("day", last["day"]) <= 1)
+        & ~F.col("destination").eqNullSafe(last["origin"])
+    )
+    starts = F.when(continues, F.lit(0)).otherwise(F.lit(1))
+    marked = materialize(after.select(*flown.columns, starts.alias("starts")), "journey-starts")
+    numbered = carry_before(marked, ["passenger_id"], "bucket", order, sums={"journeys_before": F.col("starts")})
+    place = F.struct(*order)
+    return numbered.groupBy("passenger_id", (F.col("journeys_before") + F.col("starts")).alias("journey_no")).agg(
+        F.min_by("origin", place).alias("origin"),
+        F.max_by("destination", place).alias("destination"),
+        F.count(F.lit(1)).alias("legs"),
+    )
+
+
+def journey_demand(legs: DataFrame) -> DataFrame:
+    """Journeys between each two countries, those with connections, and their distinct passengers."""
+    known = journeys(legs).where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+    per_passenger = known.groupBy("origin", "destination", "passenger_id").agg(
+        F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("legs") > 1).alias("connecting")
+    )
+    return per_passenger.groupBy("origin", "destination").agg(
+        F.sum("journeys").alias("journeys"), F.sum("connecting").alias("connecting"), F.count(F.lit(1)).alias("passengers")
+    )
+
+
 def _occurrences(items: DataFrame) -> DataFrame:
     """Where each country value occurs inside each item: first, last position and inner gaps."""
     L = F.col("L")
@@ -489,3 +533,16 @@ WITH o AS (SELECT passenger_id, origin, destination,
 SELECT passenger_id, leg AS leg_no, 0 AS pos, origin AS country FROM o
 UNION ALL SELECT passenger_id, leg, 1, destination FROM o
 """.replace("{day}", LENIENT_DAY_SQL)
+
+JOURNEY_DEMAND_SQL = """
+WITH s AS (SELECT DISTINCT passenger_id, flight_id, {day} AS d,
+                  nullif(lower(regexp_replace(origin, '^\\s+|\\s+$', '', 'g')), '') AS f,
+                  nullif(lower(regexp_replace(destination, '^\\s+|\\s+$', '', 'g')), '') AS t FROM legs),
+p AS (SELECT *, row_number() OVER w AS n, lag(d) OVER w AS pd, lag(f) OVER w AS pf, lag(t) OVER w AS pt FROM s
+      WINDOW w AS (PARTITION BY passenger_id ORDER BY d NULLS FIRST, flight_id NULLS FIRST, f NULLS FIRST, t NULLS FIRST)),
+j AS (SELECT *, SUM(CASE WHEN f = pt AND d - pd <= 1 AND t IS DISTINCT FROM pf THEN 0 ELSE 1 END)
+             OVER (PARTITION BY passenger_id ORDER BY n) AS j FROM p),
+e AS (SELECT passenger_id, j, arg_min_null(f, n) AS origin, arg_max_null(t, n) AS destination, COUNT(*) AS k FROM j GROUP BY 1, 2)
+SELECT origin, destination, COUNT(*) AS journeys, COUNT(*) FILTER (k > 1) AS connecting, COUNT(DISTINCT passenger_id) AS passengers
+FROM e WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY 1, 2
+""".replace("{day}", LENIENT_DAY_SQL)

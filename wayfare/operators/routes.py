@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.countries import clean_country
 from wayfare.functions.dates import LENIENT_DAY_SQL, day_year_month, lenient_day
+from wayfare.operators.quality import standardize_legs
 from wayfare.operators.sequences import top_k_per_group
 from wayfare.session import materialize
 
@@ -23,6 +24,35 @@ def largest_flights(legs: DataFrame, n: int = 100) -> DataFrame:
     return flight_loads(legs).orderBy(F.desc("rows"), F.asc("flight_id")).limit(n)
 
 
+def flight_master(legs: DataFrame) -> DataFrame:
+    """One agreed origin, destination and day per flight, settled by the votes of its legs rows.
+
+    Each of the three is the non-null value with most rows on its own (ties to
+    the smaller text or the earlier day; null if all are null).  ``rows`` counts
+    the flight's rows and ``agreeing_rows`` those that show all three agreed
+    values.  Rows are counted per distinct reading first, so that a flight with
+    very many rows is settled from its few readings.
+    """
+    values = ["origin", "destination", "flight_day"]
+    readings = materialize(
+        standardize_legs(legs).groupBy("flight_id", *values).agg(F.count(F.lit(1)).alias("votes")), "flight-readings"
+    )
+    agreed = None
+    for value in values:
+        counted = readings.where(F.col(value).isNotNull()).groupBy("flight_id", value).agg(F.sum("votes").alias("votes"))
+        best = counted.groupBy("flight_id").agg(F.min(F.struct(-F.col("votes"), F.col(value).alias("value"))).alias("best"))
+        best = best.select("flight_id", F.col("best.value").alias(f"agreed_{value}"))
+        agreed = best if agreed is None else agreed.join(best, "flight_id", "full")
+    agrees = F.lit(True)
+    for value in values:
+        agrees = agrees & F.col(value).eqNullSafe(F.col(f"agreed_{value}"))
+    return (
+        readings.join(agreed, "flight_id", "left")
+        .groupBy("flight_id", *[F.col(f"agreed_{value}").alias(value) for value in values])
+        .agg(F.sum("votes").alias("rows"), F.sum(F.when(agrees, F.col("votes")).otherwise(0)).alias("agreeing_rows"))
+    )
+
+
 def flight_variants(legs: DataFrame) -> DataFrame:
     """Flights whose rows show more than one (origin, destination, flight_date), null equal to null."""
     return (
@@ -223,3 +253,19 @@ SELECT c.origin, c.destination, c.month, coalesce(m.flights, 0) AS flights, coal
        coalesce(m.flights, 0) / (total / 12) AS seasonal_index
 FROM c LEFT JOIN m ON m.origin = c.origin AND m.destination = c.destination AND m.month = c.month
 """.replace("{day}", LENIENT_DAY_SQL)
+
+FLIGHT_MASTER_SQL = """
+WITH s AS (SELECT flight_id, {day} AS flight_day,
+                  nullif(lower(regexp_replace(origin, '^\\s+|\\s+$', '', 'g')), '') AS origin,
+                  nullif(lower(regexp_replace(destination, '^\\s+|\\s+$', '', 'g')), '') AS destination FROM legs),
+o AS (SELECT flight_id, origin AS v FROM s WHERE origin IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY COUNT(*) DESC, origin) = 1),
+d AS (SELECT flight_id, destination AS v FROM s WHERE destination IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY COUNT(*) DESC, destination) = 1),
+t AS (SELECT flight_id, flight_day AS v FROM s WHERE flight_day IS NOT NULL GROUP BY 1, 2
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY COUNT(*) DESC, flight_day) = 1)
+SELECT s.flight_id, o.v AS origin, d.v AS destination, t.v AS flight_day, COUNT(*) AS rows,
+       COUNT(*) FILTER (s.origin IS NOT DISTINCT FROM o.v AND s.destination IS NOT DISTINCT FROM d.v
+                        AND s.flight_day IS NOT DISTINCT FROM t.v) AS agreeing_rows
+FROM s LEFT JOIN o USING (flight_id) LEFT JOIN d USING (flight_id) LEFT JOIN t USING (flight_id) GROUP BY 1, 2, 3, 4
+""".replace("{day}", LENIENT_DAY_SQL)

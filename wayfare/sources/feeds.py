@@ -15,15 +15,17 @@ Two readings are offered:
 
 Lines are split with built-in string and regex functions, so parsing stays in
 the JVM and in whole-stage codegen.  The header of a passenger delivery sets
-its width; it is looked up with a join on the delivery, never by gathering a
-file's lines in one task.
+its width; it is looked up with a join on the delivery that deals a file's lines
+over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.operators.graph import spread_join
+
 FLIGHTS_PREFIX = "landing/flights/"
 PASSENGERS_PREFIX = "landing/passengers/"
 DELIVERY = ["file_name", "received_at"]
@@ -31,8 +33,8 @@ DELIVERY = ["file_name", "received_at"]
 # A comma and the CSV field after it: double-quoted (quotes inside doubled) or a run of non-commas.
 # The possessive quantifiers never step back, so a field's length is no limit.
 CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
-ASCII_DIGITS = r"^[0-9]+$"
+DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
+ASCII_DIGITS = r"^[0-9]+\z"
 FEED_DATE_PREFIX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
@@ -133,78 +135,100 @@ def load_passenger_files(feed: DataFrame) -> DataFrame:
     )
 
 
-def flight_feed_lines(feed: DataFrame) -> DataFrame:
-    """Data lines of flight deliveries with their typed fields and ``reason`` (null when valid).
+def deliveries(feed: DataFrame) -> DataFrame:
+    """One row per delivery: the ``width`` of a passenger file's header, and whether it is a ``redelivery``."""
+    header = (F.col("line_no") == 1) & F.col("file_name").startswith(PASSENGERS_PREFIX)
+    first_at = F.min("received_at").over(Window.partitionBy("file_name"))
+    return (
+        feed.groupBy(*DELIVERY)
+        .agg(F.max(F.when(header, F.size(split_csv(line_text(F.col("line")))))).alias("width"))
+        .withColumn("redelivery", F.col("received_at") > first_at)
+    )
+
 
-    A line is valid with exactly five comma-separated fields, ASCII-digit ids
-    below 2^63 and a date starting ``yyyy-m-d``.  Reasons, first broken rule
-    first: ``field_count``, ``bad_id``, ``bad_value``.
+def flight_line_fault(text: Column) -> Column:
+    """First rule that a flight line breaks: ``field_count``, ``bad_id`` or ``bad_value``; null when valid.
+
+    A valid line has exactly five comma-separated fields, ASCII-digit ids below
+    2^63 and a date starting ``yyyy-m-d``.
     """
-    lines = _data_lines(feed.where(F.col("file_name").startswith(FLIGHTS_PREFIX)))
-    f = split_plain(F.col("text"))
-    pid, fid = digits_long(_field(f, 1)), digits_long(_field(f, 2))
-    reason = (
+    f = split_plain(text)
+    return (
         F.when(F.size(f) != 5, F.lit("field_count"))
-        .when(pid.isNull() | fid.isNull(), F.lit("bad_id"))
+        .when(digits_long(_field(f, 1)).isNull() | digits_long(_field(f, 2)).isNull(), F.lit("bad_id"))
         .when(~_field(f, 5).rlike(FEED_DATE_PREFIX), F.lit("bad_value"))
     )
+
+
+def passenger_line_fault(text: Column, width: Column) -> Column:
+    """First rule that a passenger line breaks, given the ``width`` of its file's header; null when valid.
+
+    A valid line has exactly that many CSV fields (3 or 5, well-formed quoting),
+    an ASCII-digit id below 2^63 and an age that is empty or a 32-bit decimal
+    integer.
+    """
+    raw = split_csv(text)
+    age = F.when(width == 5, unquote(_field(raw, 4)))
+    right_width = width.isin(3, 5) & (F.size(raw) == width) & (F.array_join(raw, ",") == text)
+    return (
+        F.when(~F.coalesce(right_width, F.lit(False)), F.lit("field_count"))
+        .when(digits_long(unquote(_field(raw, 1))).isNull(), F.lit("bad_id"))
+        .when((age != "") & decimal_int(age).isNull(), F.lit("bad_value"))
+    )
+
+
+def checked_lines(feed: DataFrame) -> DataFrame:
+    """Every line with its delivery's facts, whether it is a data line (``is_data``) and its fault (``reason``).
+
+    Data lines follow the header and are not empty once one trailing carriage
+    return is removed.  Lines of files under neither landing folder have the
+    reason ``unknown_file``.
+    """
+    text, file_name = line_text(F.col("line")), F.col("file_name")
+    reason = (
+        F.when(file_name.startswith(FLIGHTS_PREFIX), flight_line_fault(text))
+        .when(file_name.startswith(PASSENGERS_PREFIX), passenger_line_fault(text, F.col("width")))
+        .otherwise(F.lit("unknown_file"))
+    )
+    lines = spread_join(feed.select(*DELIVERY, "line_no", "line"), deliveries(feed), DELIVERY)
+    return lines.withColumn("is_data", (F.col("line_no") > 1) & (text != "")).withColumn("reason", reason)
+
+
+def flight_feed_lines(feed: DataFrame) -> DataFrame:
+    """Data lines of flight deliveries with their typed fields and ``reason`` (see :func:`flight_line_fault`)."""
+    lines = _data_lines(feed.where(F.col("file_name").startswith(FLIGHTS_PREFIX)))
+    f = split_plain(F.col("text"))
     return lines.select(
         "file_name",
         "line_no",
         "received_at",
         "line",
-        pid.alias("passenger_id"),
-        fid.alias("flight_id"),
+        digits_long(_field(f, 1)).alias("passenger_id"),
+        digits_long(_field(f, 2)).alias("flight_id"),
         empty_to_null(_field(f, 3)).alias("origin"),
         empty_to_null(_field(f, 4)).alias("destination"),
         empty_to_null(_field(f, 5)).alias("flight_date"),
-        reason.alias("reason"),
+        flight_line_fault(F.col("text")).alias("reason"),
     )
 
 
 def passenger_feed_lines(feed: DataFrame) -> DataFrame:
-    """Data lines of passenger deliveries with typed fields and ``reason`` (null when valid).
-
-    The delivery's header line sets the width (3 or 5).  A line is valid with
-    exactly that many CSV fields (and well-formed quoting), an ASCII-digit id
-    below 2^63 and an age that is empty or a 32-bit decimal integer.
-    """
+    """Data lines of passenger deliveries with typed fields and ``reason`` (see :func:`passenger_line_fault`)."""
     files = feed.where(F.col("file_name").startswith(PASSENGERS_PREFIX))
-    headers = files.where(F.col("line_no") == 1).select(
-        *DELIVERY, F.size(split_csv(line_text(F.col("line")))).alias("width")
-    )
-    lines = _passenger_fields(_data_lines(files)).join(headers, DELIVERY, "left")
-    raw, f, width = F.col("__raw"), F.col("__f"), F.col("width")
-    well_formed = F.array_join(raw, ",") == F.col("text")
-    pid = digits_long(_field(f, 1))
-    age_text = F.when(width == 5, _field(f, 4))
-    age = decimal_int(age_text)
-    age_ok = age_text.isNull() | (age_text == "") | age.isNotNull()
-    reason = (
-        F.when(~well_formed | (F.size(raw) != width) | ~width.isin(3, 5), F.lit("field_count"))
-        .when(pid.isNull(), F.lit("bad_id"))
-        .when(~age_ok, F.lit("bad_value"))
-    )
-    return lines.select(
+    lines = spread_join(_data_lines(files), deliveries(files).select(*DELIVERY, "width"), DELIVERY)
+    f, width = F.col("__f"), F.col("width")
+    return _passenger_fields(lines).select(
         "file_name",
         "line_no",
         "received_at",
         "line",
-        pid.alias("passenger_id"),
+        digits_long(_field(f, 1)).alias("passenger_id"),
         empty_to_null(_field(f, 2)).alias("first_name"),
         empty_to_null(_field(f, 3)).alias("last_name"),
-        F.when(width == 5, age).alias("age"),
+        F.when(width == 5, decimal_int(_field(f, 4))).alias("age"),
         F.when(width == 5, empty_to_null(_field(f, 5))).alias("gender"),
-        reason.alias("reason"),
-    )
-
-
-def unknown_feed_lines(feed: DataFrame) -> DataFrame:
-    """Data lines of files under neither landing folder; they are always rejected."""
-    lines = _data_lines(
-        feed.where(~F.col("file_name").startswith(FLIGHTS_PREFIX) & ~F.col("file_name").startswith(PASSENGERS_PREFIX))
+        passenger_line_fault(F.col("text"), width).alias("reason"),
     )
-    return lines.select("file_name", "line_no", "received_at", "line", F.lit("unknown_file").alias("reason"))
 
 
 def ingest_flight_rows(feed: DataFrame) -> DataFrame:
@@ -227,38 +251,20 @@ def ingest_passenger_rows(feed: DataFrame) -> DataFrame:
 
 def quarantine_feed_lines(feed: DataFrame) -> DataFrame:
     """Every invalid data line of each file's earliest delivery, with the first rule it breaks."""
-    first = earliest_deliveries(feed)
-    cols = ["file_name", "line_no", "line", "reason"]
-    flights = flight_feed_lines(first).where(F.col("reason").isNotNull()).select(*cols)
-    passengers = passenger_feed_lines(first).where(F.col("reason").isNotNull()).select(*cols)
-    unknown = unknown_feed_lines(first).select(*cols)
-    return flights.unionByName(passengers).unionByName(unknown)
+    invalid = F.col("is_data") & ~F.col("redelivery") & F.col("reason").isNotNull()
+    return checked_lines(feed).where(invalid).select("file_name", "line_no", "line", "reason")
 
 
 def feed_delivery_audit(feed: DataFrame) -> DataFrame:
     """Per delivery: all lines, data lines, rejected data lines and whether it is a redelivery."""
-    rejected = (
-        flight_feed_lines(feed)
-        .select(*DELIVERY, "reason")
-        .unionByName(passenger_feed_lines(feed).select(*DELIVERY, "reason"))
-        .unionByName(unknown_feed_lines(feed).select(*DELIVERY, "reason"))
+    return (
+        checked_lines(feed)
         .groupBy(*DELIVERY)
         .agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.sum(F.when(F.col("reason").isNotNull(), F.lit(1)).otherwise(F.lit(0))).cast("long").alias("rejected"),
-        )
-    )
-    deliveries = feed.groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("lines"))
-    first = feed.groupBy("file_name").agg(F.min("received_at").alias("first_at"))
-    return (
-        deliveries.join(rejected, DELIVERY, "left")
-        .join(first, "file_name")
-        .select(
-            *DELIVERY,
-            "lines",
-            F.coalesce(F.col("data_lines"), F.lit(0)).cast("long").alias("data_lines"),
-            F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
-            (F.col("received_at") > F.col("first_at")).alias("redelivery"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("is_data")).alias("data_lines"),
+            F.count_if(F.col("is_data") & F.col("reason").isNotNull()).alias("rejected"),
+            F.bool_or("redelivery").alias("redelivery"),
         )
     )
 
