@@ -35,13 +35,22 @@ def _write(path: str, text: str) -> None:
 
 def test_read_flights_skips_the_header_and_types_columns(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wayfare-test-"), "flights.csv")
-    _write(path, "passengerId,flightId,from,to,date\n812,40417,pt,ma,2018-09-14\nN/A,40418, PT,,2018-9-15\n")
+    _write(path, "passengerId,flightId,from,to,date\n812,40417,pt,ma,2018-09-14\n813,40418, PT,,2018-9-15\n")
     assert rows_of(csv_io.read_flights(spark, path)) == [
         (812, 40417, "pt", "ma", "2018-09-14"),
-        (None, 40418, " PT", None, "2018-9-15"),
+        (813, 40418, " PT", None, "2018-9-15"),
     ]
 
 
+@pytest.mark.parametrize("line", ["N/A,40418,pt,ma,2018-09-15", "813,,pt,ma,2018-09-15"])
+def test_a_flight_file_with_a_bad_id_is_refused(spark, line):
+    path = os.path.join(tempfile.mkdtemp(prefix="wayfare-test-"), "flights.csv")
+    _write(path, f"passengerId,flightId,from,to,date\n812,40417,pt,ma,2018-09-14\n{line}\n")
+    with pytest.raises(Exception, match="without a valid"):
+        csv_io.read_flights(spark, path).collect()
+    assert csv_io.read_flights(spark, path).select("flight_date").count() == 2
+
+
 def test_read_passengers_loads_three_column_files_and_odd_rows(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wayfare-test-"), "passengers.csv")
     # Names invented for this test.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from helpers import passengers_df, rows_of
 
 from wayfare.sources.tables import FEED_LINES_SCHEMA, PASSENGER_UPDATES_SCHEMA
@@ -53,3 +54,28 @@ def test_an_older_change_after_a_restart_replaces_nothing(spark):
         upserts.start_passenger_upserts(spark, base, f"{work}/changes/*", f"{work}/result", f"{work}/checkpoint").awaitTermination()
     got = sorted(rows_of(upserts.read_passenger_table(spark, base, f"{work}/result")))
     assert got == [(1, "Runa", "Lund", 41, "F", 5), (2, "Ebbe", "Holm", None, None, None), (4, "Liv", None, None, None, 7)]
+
+
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
+def test_a_load_stopped_inside_a_batch_neither_loses_nor_doubles_rows(spark, monkeypatch, writes_before_stop):
+    work = tempfile.mkdtemp(prefix="wayfare-test-")
+    # Flight lines made up for this test.
+    _land(spark, f"{work}/landing", 1, ["1,10,pt,ma,2020-01-08", "1,10,pt,ma,2020-01-08", "x,10,pt,ma,2020-01-08"])
+    write_once, done = feed_load.write_once, []
+
+    def stops(df, path):
+        if len(done) == writes_before_stop:
+            raise RuntimeError("stopped for the test")
+        done.append(path)
+        write_once(df, path)
+
+    def load():
+        feed_load.start_flight_feed_load(spark, f"{work}/landing/*", f"{work}/loaded", f"{work}/checkpoint").awaitTermination()
+
+    monkeypatch.setattr(feed_load, "write_once", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        load()
+    monkeypatch.setattr(feed_load, "write_once", write_once)
+    load()
+    assert sorted(r[0] for r in rows_of(feed_load.read_loaded_rows(spark, f"{work}/loaded").select("line_no"))) == [2, 3]
+    assert [r[0] for r in rows_of(feed_load.read_quarantine(spark, f"{work}/loaded").select("line_no"))] == [4]

@@ -38,7 +38,7 @@ def read_committed(spark: SparkSession, table_dir: str, part: str) -> DataFrame:
     if reg is None or not path_exists(spark, path):
         return None
     data = spark.read.option("basePath", path).parquet(path)
-    return data.join(F.broadcast(reg.select("run_id").distinct()), "run_id", "left_semi")
+    return data.join(reg.select("run_id").distinct(), "run_id", "left_semi")
 
 
 def _ingest(
