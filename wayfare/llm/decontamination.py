@@ -19,8 +19,9 @@ from wayfare.llm.quality import token_kinds
 from wayfare.llm.text_arrays import SubstringHashes, mixed, runs, text_blocks
 from wayfare.sources.tables import table_path
 
-# 1: the word counts, 0: it is ignored.
-MASKS = ("11101011", "1101100111", "1110010111")
+# 1: the word counts, 0: it is ignored.  However the substituted words lie, one of these fits into any 10 to 19 words of
+# which four fifths are equal, and so into any longer stretch, as one of its parts of that size has that share too.
+MASKS = ("111111", "1101111", "11110011", "110011011", "110101011")
 MIN_WORDS = 10
 MIN_EQUAL = 0.8
 BLOCK_CHARS = 32_000_000
@@ -83,11 +84,15 @@ class ItemIndex:
 
 
 def longest_overlap(equal: np.ndarray, min_equal: float) -> tuple[int, int]:
-    """Start and end of the stretch with most equal words beyond the share ``min_equal`` of its length."""
+    """Start and end of the longest stretch with at least the share ``min_equal`` of equal words; of such, the most equal."""
     gain = np.append(0.0, np.cumsum(equal - min_equal))
-    lowest = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - lowest))
-    return int(np.argmin(gain[: end + 1])), end
+    # The highest gain from each place on never rises, so the last place not below a start's gain is found by order.
+    highest = np.maximum.accumulate(gain[::-1])[::-1]
+    ends = np.searchsorted(-highest, -gain, "right") - 1
+    sizes = ends - np.arange(len(gain))
+    starts = np.flatnonzero(sizes == sizes.max())
+    start = int(starts[np.argmax(gain[ends[starts]] - gain[starts])])
+    return start, int(ends[start])
 
 
 def overlaps(column: pa.Array, index: ItemIndex, min_words: int, min_equal: float) -> list[list[tuple[int, int, int, int]]]:
@@ -104,9 +109,9 @@ def overlaps(column: pa.Array, index: ItemIndex, min_words: int, min_equal: floa
             equal = words[start + skip : start + skip + size] == index.words[low + skip : low + skip + size]
             a, b = longest_overlap(equal, min_equal - 1e-9)
             if b - a >= min(min_words, high - low):
-                found = (int(equal[a:b].sum()), -(start + skip + a - int(heads[text])), b - a)
+                found = (b - a, int(equal[a:b].sum()), -(start + skip + a - int(heads[text])))
                 best[text, item] = max(best.get((text, item), found), found)
-        for (text, item), (same, at, size) in sorted(best.items()):
+        for (text, item), (size, same, at) in sorted(best.items()):
             out[first + text].append((item, -at, size, same))
     return out
 
@@ -117,7 +122,7 @@ def benchmark_overlaps(
     """Test items found in a text column: array of (item_id, first_word, n_words, n_equal), longest per item.
 
     An overlap has ``min_words`` words or the whole item, and at least the share
-    ``min_equal`` of them equal.  Items shorter than the shortest mask (eight
+    ``min_equal`` of them equal.  Items shorter than the shortest mask (six
     words) are phrases that any text may hold and are not searched.  Null and
     empty texts and items overlap nothing.  The items are read in blocks of
     bounded size, so that any number of them fits; every text meets each block.
