@@ -1,10 +1,12 @@
 """Personal data: known formats, and more of it by a skip-chain conditional random field.
 
 Tokens with a digit or an at sign are the nodes.  Neighbours in the text are
-linked, and so are tokens that repeat or end in the same digits, however far
-apart.  Tokens inside a known format are observed; loopy belief propagation
-carries their labels to the rest, so a number that is written once as a phone
-number and later without its country code gets one label throughout.
+linked, and tokens that repeat or end in the same digits are linked to one
+shared node, so that none is further than two links from another, however many
+there are.  Tokens inside a known format are observed, and so is the same number
+elsewhere in the text: one that is written once as a phone number and later
+without its country code has one label throughout.  Loopy belief propagation
+carries the labels to the rest.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ OTHER = len(KINDS)
 LABELS = OTHER + 1
 TRAINING_ROWS = 5_000
 MIN_BELIEF = 0.9
-ROUNDS = 10
+SETTLED = 1e-3  # largest change of a message, in log units, that still counts
+HALVED_EVERY = 50  # rounds after which messages move half as far, so that those that swing settle too
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -81,35 +84,46 @@ def shape(token: str) -> str:
     return re.sub(r"(.)\1+", r"\1", looks)
 
 
-def link_key(token: str) -> str:
-    """Tokens with one key are linked: the last seven digits if there are as many, else the bare token."""
+def link_key(token: str) -> tuple[str, bool]:
+    """Tokens with one key are linked: the last seven digits if there are as many, else the bare token.
+
+    Also whether the key is such a number, which is the same one wherever it stands.
+    """
     digits = _digits(token)
-    return digits[-7:] if len(digits) >= 7 else token.strip(".,;:!?()[]\"'").lower()
+    return (digits[-7:], True) if len(digits) >= 7 else (token.strip(".,;:!?()[]\"'").lower(), False)
 
 
 class Graph:
     """Nodes and links of a block of texts."""
 
     def __init__(self) -> None:
-        self.text, self.start, self.end, self.shape, self.seen = [], [], [], [], []
-        self.links: list[tuple[int, int, int]] = []  # node, node, 0 neighbours or 1 alike
+        self.text, self.start, self.end, self.shape, self.seen, self.label = [], [], [], [], [], []
+        self.links: list[tuple[int, int]] = []  # neighbours
+        self.groups: list[list[int]] = []  # tokens alike
 
     def add(self, text: int, body: str, tokens: list[tuple[int, int]], spans: list[tuple[int, int, int]]) -> None:
-        """Add one text's tokens; spans that overlap a token give its observed label (the first kind wins)."""
-        by_start, last, place = sorted((a, b, k) for k, a, b in spans), {}, 0
+        """Add one text's tokens; spans that overlap a token give what is seen of it (the first kind wins).
+
+        A token's label is what is seen of it, or else of the same number anywhere in the text; -1 is unknown.
+        """
+        by_start, alike, place = sorted((a, b, k) for k, a, b in spans), {}, 0
         for a, b in tokens:
             node, token = len(self.text), body[a:b]
             while place < len(by_start) and by_start[place][1] <= a:
                 place += 1
             inside = [k for x, y, k in by_start[place : place + len(KINDS)] if x < b and y > a]
             if self.text and self.text[-1] == text and self.end[-1] + 1 == a:
-                self.links.append((node - 1, node, 0))
-            key = link_key(token)
-            if key in last and key:
-                self.links.append((last[key], node, 1))
-            last[key] = node
+                self.links.append((node - 1, node))
+            alike.setdefault(link_key(token), []).append(node)
             for column, value in zip((self.text, self.start, self.end, self.shape, self.seen), (text, a, b, shape(token), min(inside, default=-1)), strict=True):
                 column.append(value)
+        self.label += self.seen[len(self.label) :]
+        for (key, number), nodes in alike.items():
+            if key and len(nodes) > 1:
+                self.groups.append(nodes)
+                label = min((self.seen[n] for n in nodes if self.seen[n] >= 0), default=-1) if number else -1
+                for node in nodes:
+                    self.label[node] = label if self.seen[node] < 0 else self.seen[node]
 
 
 def graphs(column: pa.Array) -> Iterator[tuple[Graph, int, list[list[tuple[int, int, int]]]]]:
@@ -144,10 +158,13 @@ def train(sample: DataFrame) -> dict:
         looks, pairs = Counter(), np.zeros((2, LABELS, LABELS))
         for batch in batches:
             for graph, _, _ in graphs(batch.column("text")):
-                labels = [OTHER if x < 0 else x for x in graph.seen]
+                labels = [OTHER if x < 0 else x for x in graph.label]
                 looks.update(zip(graph.shape, labels, strict=True))
-                for a, b, kind in graph.links:
-                    pairs[kind, labels[a], labels[b]] += 1
+                for a, b in graph.links:
+                    pairs[0, labels[a], labels[b]] += 1
+                for nodes in graph.groups:
+                    for a, b in zip(nodes, nodes[1:], strict=False):
+                        pairs[1, labels[a], labels[b]] += 1
         common = [(look, label, n) for (look, label), n in looks.most_common(20_000)]
         yield pa.RecordBatch.from_pydict({"model": [json.dumps({"looks": common, "pairs": pairs.tolist()})]})
 
@@ -170,25 +187,31 @@ class Field:
         pairs = pairs + pairs.transpose(0, 2, 1)
         ends = pairs.sum(2, keepdims=True)
         self.links = np.log(pairs * pairs.sum((1, 2), keepdims=True) / (ends * ends.transpose(0, 2, 1)))
+        self.shared = np.log(ends[1, :, 0] / ends[1].sum())
 
     def beliefs(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each node after a fixed number of rounds of messages."""
-        local = np.array([self.looks.get(s, self.unknown) for s in graph.shape]).reshape(-1, LABELS)
-        seen = np.array(graph.seen, np.int64)
-        known = np.flatnonzero(seen >= 0)
+        """Probability of each label for each token, once the messages have settled."""
+        count = len(graph.shape)
+        local = np.array([self.looks.get(s, self.unknown) for s in graph.shape] + [self.shared] * len(graph.groups)).reshape(-1, LABELS)
+        label = np.array(graph.label, np.int64)
+        known = np.flatnonzero(label >= 0)
         local[known] = -30.0
-        local[known, seen[known]] = 0.0
-        if graph.links:
-            a, b, kind = np.array(graph.links).T
+        local[known, label[known]] = 0.0
+        links = [(a, b, 0) for a, b in graph.links]
+        links += [(count + k, node, 1) for k, nodes in enumerate(graph.groups) for node in nodes]
+        if links:
+            a, b, kind = np.array(links).T
             source, target, kind = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([kind, kind])
             back = np.roll(np.arange(len(source)), len(a))
-            sent = np.zeros((len(source), LABELS))
-            for _ in range(ROUNDS):
+            sent, rounds, change = np.zeros((len(source), LABELS)), 0, np.inf
+            while change > SETTLED:
                 total = local.copy()
                 np.add.at(total, target, sent)
                 message = np.logaddexp.reduce((total[source] - sent[back])[:, :, None] + self.links[kind], axis=1)
-                sent = 0.5 * sent + 0.5 * (message - np.logaddexp.reduce(message, axis=1, keepdims=True))
+                step = 0.5 ** (1 + rounds // HALVED_EVERY) * (message - np.logaddexp.reduce(message, axis=1, keepdims=True) - sent)
+                sent, rounds, change = sent + step, rounds + 1, np.abs(step).max()
             np.add.at(local, target, sent)
+        local = local[:count]
         return np.exp(local - np.logaddexp.reduce(local, axis=1, keepdims=True))
 
 
