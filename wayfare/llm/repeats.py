@@ -108,6 +108,7 @@ def _places(again: Filter, chosen: Filter | None = None, crowded: Filter | None
                 if chosen is None:
                     row |= {"size": b - a, "content": content.view(np.int64), "spot": spot.view(np.int64)}
                 else:
+                    row["content"] = content.view(np.int64)
                     raw = data.tobytes()
                     row["body"] = pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_pydict(row)
@@ -137,6 +138,18 @@ def _strings(chosen: Filter, crowded: Filter, again: Filter | None = None):
     return emit
 
 
+def one_of_each(texts: DataFrame, again: Filter, chosen: Filter, crowded: Filter) -> DataFrame:
+    """One stretch per anchor and content outside the crowds, with its bytes: ``anchor, key, start, body``.
+
+    The fuller ``chosen`` is, the more other copies pass it.  They are dropped
+    here, before an anchor's stretches meet in one task, so there are never more
+    of them than the anchor has different contents.
+    """
+    bodies = texts.mapInArrow(_places(again, chosen, crowded), "key long, start long, anchor long, content long, body binary")
+    one = F.min(F.struct("key", "start", "body")).alias("one")
+    return bodies.groupBy("anchor", "content").agg(one).select("anchor", "one.*")
+
+
 class RunLengthIndex:
     """Suffix order of a block of stretches, kept where its Burrows-Wheeler transform starts a new run."""
 
@@ -273,8 +286,7 @@ def repeated_parts(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
     chosen = Filter(spread_join(contents.select("anchor", "spot"), mixed_anchors.select("anchor"), "anchor", salts=8).select("spot"))
     # An anchor belongs to the crowds if it passes this filter, so each is looked at in one way only.
     crowded = Filter(mixed_anchors.where(F.col("count") > crowded_above).select("anchor"))
-    bodies = texts.mapInArrow(_places(again, chosen, crowded), "key long, start long, anchor long, body binary")
-    bodies = bodies.repartition("anchor").sortWithinPartitions("anchor")
+    bodies = one_of_each(texts, again, chosen, crowded).repartition("anchor").sortWithinPartitions("anchor")
     partly = bodies.mapInArrow(_long_matches, "key long, first long, last long")
     if not crowded.empty:
         partly = partly.unionByName(_crowded_matches(texts, chosen, crowded))
