@@ -7,6 +7,8 @@ of a license or notice, however many are known.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,45 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
-# License texts and notice lines by SPDX identifier.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(clauses: int) -> list[str]:
+    """The license as it is commonly written: with a title or not, with numbers or bullets, for a holder or owner."""
+    text = _BSD if clauses == 3 else _BSD[: _BSD.index("3. Neither")] + _BSD[_BSD.index("THIS SOFTWARE IS") :]
+    numbered = [text, text.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"), text.replace("COPYRIGHT HOLDER OR", "COPYRIGHT HOLDERS OR")]
+    plain = [x.replace("\n1. ", "\n* ").replace("\n2. ", "\n* ").replace("\n3. ", "\n* ") for x in numbered]
+    return [title + x for title in ("", f"BSD {clauses}-Clause License\n") for x in numbered + plain]
+
+
+# License texts and notice lines by SPDX identifier; longer texts are files in license_texts.
 KNOWN_TEXTS = {
     "MIT": [_MIT, "MIT License\n" + _MIT],
     "ISC": [_ISC, "ISC License\n" + _ISC],
     "Apache-2.0": ['Licensed under the Apache License, Version 2.0 (the "License").'],
+    "BSD-2-Clause": _bsd(2),
+    "BSD-3-Clause": _bsd(3),
 }
+TERMS_END = "END OF TERMS AND CONDITIONS"
+# Words that follow "copyright" in the sentences of licenses, where a line may start with it; any other names a holder.
+PROSE_AFTER_COPYRIGHT = (
+    "also|and|are|as|disclaimers?|doctrines|for|holders?|if|in|including|interests?|is|laws?|licen[cs]es?|notices?|on|or|"
+    "owners?|ownership|permissions?|protection|resulting|rights?|statements?|status|the software|to|treaty|under"
+)
 # Names that stand in notice lines, by SPDX identifier.
 NOTICE_NAMES = {
     "MIT": ["MIT License"],
@@ -76,8 +111,11 @@ def canonical(text: Column) -> Column:
     """
     out = F.lower(text)
     notice = F.contains(out, F.lit("copyright")) | F.contains(out, F.lit("(c)")) | F.contains(out, F.lit("©"))
-    pattern = r"(?m)^[^a-z0-9\n]*(?:copyright|©|\(c\))\s*(?:\(c\)|©|by\b|[0-9]{4}).*$"
+    holder = rf"copyright(?=[\x20\t:(©\[])(?![^a-z0-9\n]*+(?:(?:{PROSE_AFTER_COPYRIGHT})\b|\n|$))"
+    pattern = rf"(?m)^[^a-z0-9©\n]*(?:{holder}|©|\(c\)\s*(?:©|by\b|[0-9]{{4}})).*$"
     out = F.when(notice, F.regexp_replace(out, pattern, "")).otherwise(out)
+    reserved = r"(?m)^[^a-z0-9\n]*+all rights reserved[^a-z0-9\n]*$"
+    out = F.when(F.contains(out, F.lit("all rights reserved")), F.regexp_replace(out, reserved, "")).otherwise(out)
     out = F.regexp_replace(out, r"[^a-z0-9\n\x{A1}-\x{10FFFF}]+", "")
     for one, other in EQUIVALENT_SPELLINGS.items():
         out = F.replace(out, F.lit(one), F.lit(other))
@@ -94,6 +132,11 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         for article in ("", "the ")
     ]
     texts = [(spdx, text) for spdx, found in KNOWN_TEXTS.items() for text in found]
+    for file in files("wayfare.llm").joinpath("license_texts").iterdir():
+        text = file.read_text("utf-8")
+        texts.append((file.name.removesuffix(".txt"), text))
+        if TERMS_END in text:  # instructions for use follow, which many copies leave out
+            texts.append((file.name.removesuffix(".txt"), text[: text.index(TERMS_END) + len(TERMS_END)]))
     return spark.createDataFrame(texts + notices, "license_id string, text string")
 
 
