@@ -134,6 +134,10 @@ def distinct_countries_visited(spark: SparkSession, tables_dir: str) -> DataFram
     return itineraries.distinct_countries_visited(_legs(spark, tables_dir))
 
 
+def frequent_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itineraries.frequent_itineraries(_legs(spark, tables_dir))
+
+
 def longest_run_avoiding_each_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itineraries.longest_run_avoiding_each_country(_legs(spark, tables_dir))
 
@@ -200,6 +204,14 @@ def top_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.top_routes_per_month(_legs(spark, tables_dir), k=5)
 
 
+def earliest_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.earliest_arrival(_legs(spark, tables_dir), "uk")
+
+
+def country_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.country_presence(_legs(spark, tables_dir))
+
+
 def route_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.route_seasonality(_legs(spark, tables_dir))
 
@@ -254,6 +266,12 @@ def passengers_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def passenger_record_at_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return records.passenger_record_at_flight(
+        _legs(spark, tables_dir), read_passengers(spark, tables_dir), read_passenger_updates(spark, tables_dir)
+    )
+
+
 def passenger_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.passenger_history(read_passenger_updates(spark, tables_dir))
 
@@ -307,6 +325,16 @@ def ingest_flight_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingested_rows(spark, out, ingest.LEGS_COLUMNS)
 
 
+def feed_line_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = new_output_dir(spark, "flight-feed")
+    ingest.ingest_flight_feed(spark, read_feed_lines(spark, tables_dir), out)
+    return ingest.loaded_line_lineage(spark, out)
+
+
+def monthly_count_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.monthly_count_restatements(read_feed_lines(spark, tables_dir))
+
+
 def ingest_passenger_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_dir(spark, "passenger-feed")
     ingest.ingest_passenger_feed(spark, read_feed_lines(spark, tables_dir), out)

@@ -27,20 +27,35 @@ closed-form arithmetic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.quality import standardize_legs
 from wayfare.operators.sequences import carry_before, explode_count
-from wayfare.session import materialize
+from wayfare.session import materialize, release
 
 ORDER_WITHIN_DAY = ["flight_id", "origin", "destination"]
 ITEM_KEYS = ["passenger_id", "day", *ORDER_WITHIN_DAY]
 
 
-def leg_tuples(legs: DataFrame) -> DataFrame:
-    """Distinct (passenger, lenient day, flight, origin, destination) with their ``copies``."""
+def leg_tuples(legs: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+    """Distinct (passenger, lenient day, flight, origin, destination) with their ``copies``.
+
+    With ``order_by``, a passenger's rows follow these columns and then the
+    flight id instead.  ``flight_id`` then holds all of them, and ``day`` numbers
+    consecutive stretches of that order, cut so that they are of similar size;
+    the numbers hold once the result is written.
+    """
+    if order_by:
+        place = F.struct(*(F.col(c).alias(f"by_{i}") for i, c in enumerate([*order_by, "flight_id"])))
+        placed = legs.select("passenger_id", place.alias("flight_id"), "origin", "destination")
+        counted = placed.groupBy("passenger_id", *ORDER_WITHIN_DAY).agg(F.count(F.lit(1)).alias("copies"))
+        return counted.repartitionByRange("passenger_id", "flight_id").withColumn("day", F.spark_partition_id())
     return (
         legs.select("passenger_id", "flight_id", "origin", "destination", lenient_day("flight_date").alias("day"))
         .groupBy(*ITEM_KEYS)
@@ -71,7 +86,7 @@ def _item_shape(dropped: Column, avoid: str | None) -> dict[str, Column]:
     return shape
 
 
-def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
+def visit_items(legs: DataFrame, avoid: str | None = None, order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct tuple with its visits in closed form.
 
     Columns: the item keys, ``copies``, ``x``, ``y``, ``L`` (visits
@@ -86,7 +101,7 @@ def visit_items(legs: DataFrame, avoid: str | None = None) -> DataFrame:
     decides which holds and corrects the running positions of the rest of the
     bucket.
     """
-    tuples = materialize(leg_tuples(legs), "leg-tuples")
+    tuples = materialize(leg_tuples(legs, order_by), "leg-tuples")
     sums = ["L"] + (["hits"] if avoid is not None else [])
     w = Window.partitionBy("passenger_id", "day").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_WITHIN_DAY])
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -185,9 +200,9 @@ def collapse_repeated_stops(legs: DataFrame) -> DataFrame:
     return passenger_visits(legs)
 
 
-def longest_run_avoiding(legs: DataFrame, country: str = "uk") -> DataFrame:
-    """The longest run of visits that avoids ``country``, per passenger."""
-    return longest_run_avoiding_country(legs, country)
+def longest_run_avoiding(legs: DataFrame, country: str = "uk", order_by: Sequence[str] | None = None) -> DataFrame:
+    """The longest run of visits that avoids ``country``, per passenger (see :func:`longest_run_avoiding_country`)."""
+    return longest_run_avoiding_country(legs, country, order_by)
 
 
 def passenger_visits(legs: DataFrame) -> DataFrame:
@@ -295,6 +310,43 @@ def journey_demand(legs: DataFrame) -> DataFrame:
     )
 
 
+def frequent_itineraries(legs: DataFrame, min_share: float = 0.01, min_passengers: int = 2, shortest: int = 3) -> DataFrame:
+    """Sequences of ``shortest`` or more consecutive visits that many passengers share.
+
+    Visits are those of :func:`passenger_visits` over cleaned countries, with
+    each distinct leg taken once; a sequence with an unknown country does not
+    count.  Returns ``itinerary`` and ``passengers``, how many distinct ones
+    travelled it, for those shared by ``min_passengers`` and ``min_share`` of all.
+
+    Longer itineraries grow from shorter ones: one can only be frequent if both
+    its parts without an end are, so every round joins frequent neighbours and
+    keeps what is still frequent.  Rounds end with the longest one.
+    """
+    flown = standardize_legs(legs).withColumn("flight_date", F.date_format("flight_day", "yyyy-MM-dd"))
+    flown = flown.select("passenger_id", "flight_id", "origin", "destination", "flight_date").distinct()
+    everyone = legs.select("passenger_id").distinct().count()
+    visits = passenger_visits(flown).where("country is not null")
+    longer = materialize(visits.select("passenger_id", "visit_no", F.array("country").alias("itinerary")), "itineraries")
+    enough = (F.col("passengers") >= min_passengers) & (F.col("passengers") >= F.lit(Decimal(str(min_share)) * everyone))
+    frequent, length = [], 1
+    while True:
+        travelled = longer.select("itinerary", "passenger_id").distinct()
+        shared = travelled.groupBy("itinerary").agg(F.count(F.lit(1)).alias("passengers"))
+        shared = materialize(shared.where(enough), "frequent-itineraries")
+        ended = shared.isEmpty()
+        if length >= shortest or ended:
+            frequent.append(shared)
+        if ended:
+            return reduce(DataFrame.unionByName, frequent)
+        found = materialize(longer.join(shared.select("itinerary"), "itinerary", "left_semi"), "itineraries")
+        release(longer)
+        following = found.select("passenger_id", (F.col("visit_no") - 1).alias("visit_no"), F.element_at("itinerary", -1).alias("next"))
+        grown = found.join(following, ["passenger_id", "visit_no"])
+        longer = materialize(grown.select("passenger_id", "visit_no", F.concat("itinerary", F.array("next")).alias("itinerary")), "itineraries")
+        release(found)
+        length += 1
+
+
 def _occurrences(items: DataFrame) -> DataFrame:
     """Where each country value occurs inside each item: first, last position and inner gaps."""
     L = F.col("L")
@@ -338,13 +390,20 @@ def _run_from(total: str, stats_prefix: str = "") -> F.Column:
     ).cast("int")
 
 
-def longest_run_avoiding_country(legs: DataFrame, country: str = "uk") -> DataFrame:
+def longest_run_avoiding_country(
+    legs: DataFrame, country: str = "uk", order_by: Sequence[str] | None = None
+) -> DataFrame:
     """Report 3: per passenger, the most consecutive visits none of which is ``country``.
 
     Matching is exact (case and spaces matter); a passenger who only visits
     the country gets 0 and one who never does gets all their visits.
+
+    A passenger's rows are taken in the order of flight day, flight id, origin
+    and destination.  ``order_by`` names columns of ``legs`` that give the order
+    instead, such as a booking's sequence number (ascending, nulls first; equal
+    rows go by flight id, origin and destination).  Dates are not read then.
     """
-    items = visit_items(legs)
+    items = visit_items(legs, order_by=order_by)
     occ = _occurrences(items).where(F.col("country") == F.lit(country))
     stats = _avoid_stats(occ).drop("country")
     return (

@@ -9,9 +9,10 @@ with very many changes is never gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.functions.dates import LENIENT_DAY_SQL, lenient_day
 from wayfare.operators.activity import flights_per_passenger
 from wayfare.operators.companions import weighted_pairs
 from wayfare.operators.graph import spread_join
@@ -59,6 +60,40 @@ def passengers_as_of(passengers: DataFrame, updates: DataFrame, as_of: str = "20
     return apply_passenger_updates(passengers, updates.where(F.col("changed_at") <= cutoff))
 
 
+def passenger_record_at_flight(legs: DataFrame, passengers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every legs row with the passenger record that stood when its flight day began.
+
+    Of the passenger's changes committed by then the one with the largest
+    ``change_id`` decides; a deletion leaves no record.  Without one the
+    passenger table does, and of several different rows there the first by name,
+    age and gender (nulls last).  ``on_record`` tells whether there is a record.
+
+    A passenger has one record a day at most, so it is found per passenger and
+    day and then joined to the legs.
+    """
+    change = F.struct("change_id", "op", *RECORD_FIELDS)
+    # The first day that begins at or after the commit.
+    first_day = F.date_add((F.col("changed_at") - F.expr("interval 1 microsecond")).cast("date"), 1)
+    changes = updates.groupBy("passenger_id", first_day.alias("day")).agg(F.max_by(change, "change_id").alias("change"))
+    flown = legs.select("passenger_id", lenient_day("flight_date").alias("day")).distinct()
+    known = flown.withColumn("flown", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    known = known.groupBy("passenger_id", "day").agg(F.max("change").alias("change"), F.max("flown").alias("flown"))
+    so_far = Window.partitionBy("passenger_id").orderBy("day")
+    latest = known.withColumn("change", F.max("change").over(so_far)).where("flown")
+
+    order = [x for c in RECORD_FIELDS for x in (F.col(c).isNull(), F.col(c))]
+    base = passengers.groupBy("passenger_id").agg(F.min_by(F.struct(*RECORD_FIELDS), F.struct(*order)).alias("base"))
+    either = latest.join(base, "passenger_id", "left")
+    changed, stands = F.col("change").isNotNull(), F.col("change.op") == "upsert"
+    fields = [F.when(changed, F.when(stands, F.col(f"change.{c}"))).otherwise(F.col(f"base.{c}")).alias(c) for c in RECORD_FIELDS]
+    on_record = F.when(changed, stands).otherwise(F.col("base").isNotNull()).alias("on_record")
+    record = either.select("passenger_id", "day", *fields, on_record, F.col("change.change_id").alias("change_id"))
+    rows = legs.select("passenger_id", "flight_id", "origin", "destination", "flight_date", lenient_day("flight_date").alias("day"))
+    return rows.join(record, ["passenger_id", "day"]).select(
+        "passenger_id", "flight_id", "origin", "destination", "flight_date", *RECORD_FIELDS, "on_record", "change_id"
+    )
+
+
 def passenger_history(updates: DataFrame) -> DataFrame:
     """Validity intervals of every upserted version, ended by the passenger's next change.
 
@@ -160,6 +195,26 @@ APPLY_PASSENGER_UPDATES_SQL = "WITH " + _LATEST_SQL.replace("{where}", "")
 
 PASSENGERS_AS_OF_SQL = "WITH " + _LATEST_SQL.replace("{where}", "WHERE changed_at <= TIMESTAMP '2018-01-01 00:00:00'")
 
+PASSENGER_RECORD_AT_FLIGHT_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS n, *, {LENIENT_DAY_SQL} AS day FROM legs),
+c AS (SELECT l.n, u.*, row_number() OVER (PARTITION BY l.n ORDER BY u.change_id DESC) AS k
+      FROM l JOIN (SELECT DISTINCT * FROM passenger_updates) u ON u.passenger_id = l.passenger_id AND u.changed_at <= l.day),
+b AS (SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY first_name NULLS LAST, last_name NULLS LAST,
+                                   age NULLS LAST, gender NULLS LAST) AS k FROM passengers),
+r AS (SELECT l.*, c.change_id, coalesce(c.op, CASE WHEN b.k = 1 THEN 'base' END, 'none') AS origin_of_record,
+             c.first_name AS cf, c.last_name AS cl, c.age AS ca, c.gender AS cg,
+             b.first_name AS bf, b.last_name AS bl, b.age AS ba, b.gender AS bg
+      FROM l LEFT JOIN (SELECT * FROM c WHERE k = 1) c USING (n)
+      LEFT JOIN (SELECT * FROM b WHERE k = 1) b ON b.passenger_id = l.passenger_id)
+SELECT passenger_id, flight_id, origin, destination, flight_date,
+       CASE origin_of_record WHEN 'upsert' THEN cf WHEN 'base' THEN bf END AS first_name,
+       CASE origin_of_record WHEN 'upsert' THEN cl WHEN 'base' THEN bl END AS last_name,
+       CASE origin_of_record WHEN 'upsert' THEN ca WHEN 'base' THEN ba END AS age,
+       CASE origin_of_record WHEN 'upsert' THEN cg WHEN 'base' THEN bg END AS gender,
+       origin_of_record IN ('upsert', 'base') AS on_record, change_id
+FROM r
+"""
+
 PASSENGER_HISTORY_SQL = """
 WITH c AS (SELECT DISTINCT * FROM passenger_updates),
 n AS (SELECT *, lead(changed_at) OVER (PARTITION BY passenger_id ORDER BY change_id) AS nx FROM c)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.countries import clean_country
 from wayfare.functions.dates import LENIENT_DAY_SQL, day_year_month, lenient_day
 from wayfare.operators.quality import standardize_legs
 from wayfare.operators.sequences import top_k_per_group
-from wayfare.session import materialize
+from wayfare.session import materialize, release
 
 
 def flight_loads(legs: DataFrame) -> DataFrame:
@@ -191,6 +191,74 @@ def country_reachability(legs: DataFrame, start: str = "uk", max_hops: int | Non
     return reached.select("country", F.col("hops").cast("int"))
 
 
+def earliest_arrival(legs: DataFrame, start: str = "uk") -> DataFrame:
+    """For every day of leaving ``start``, the first day on which each other country can be reached.
+
+    Takes the agreed flights of :func:`flight_master` in date order: a further
+    flight leaves from where the one before it arrived, on the same day or later.
+    Returns ``leave_day``, ``country`` and ``arrival_day``; days without flights
+    are days of leaving too, and countries out of reach give no row.
+
+    Works backwards from the arrivals: for each country and day, the latest day
+    on which one could have left and still arrive then.  Every round adds one
+    flight to the connections, and the rounds end when no day gets later.  All
+    tables hold at most one row per pair of countries and day.
+    """
+    flights = materialize(flight_master(legs).select("origin", "destination", "flight_day"), "flights")
+    first_day = flights.agg(F.min("flight_day")).first()[0]
+    hops = flights.where(F.col("destination").isNotNull() & (F.col("destination") != start) & F.col("origin").isNotNull())
+    hops = materialize(hops.select("origin", "destination", F.col("flight_day").alias("day")).distinct(), "hops")
+
+    direct = hops.where(F.col("origin") == start).select(F.col("destination").alias("country"), "day", F.col("day").alias("left"))
+    reached = materialize(direct.distinct(), "reached")
+    onward = hops.where(F.col("origin") != start).select(F.col("origin").alias("country"), "day", "destination")
+    so_far = Window.partitionBy("country").orderBy("day")  # all arrivals of the same day count
+    before = None
+    while True:
+        state = reached.agg(F.count(F.lit(1)), F.sum(F.unix_date("left").cast("long"))).first()
+        if state == before:
+            break
+        before = state
+        meeting = reached.unionByName(onward, allowMissingColumns=True).withColumn("left", F.max("left").over(so_far))
+        further = meeting.where("destination is not null and left is not null").select(F.col("destination").alias("country"), "day", "left")
+        following = materialize(
+            reached.unionByName(further).groupBy("country", "day").agg(F.max("left").alias("left")), "reached"
+        )
+        release(reached)
+        reached = following
+
+    # An arrival serves the days of leaving that no earlier arrival does.
+    served = F.max("left").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    since = F.coalesce(F.date_add(served, 1), F.lit(first_day))
+    first = reached.select("country", F.col("day").alias("arrival_day"), "left", since.alias("since")).where("since <= left")
+    return first.select(F.explode(F.sequence("since", "left")).alias("leave_day"), "country", "arrival_day")
+
+
+def country_presence(legs: DataFrame) -> DataFrame:
+    """Passengers in each country at the end of every day, from the first to the last day flown.
+
+    A passenger is where their last leg so far arrived (by day, flight id,
+    origin and destination), however long ago; an unknown destination is a
+    country of its own, null.  Returns ``day``, ``country``, ``passengers``.
+
+    Only moves count: a passenger adds one where they arrive and takes one away
+    where they were, and running sums over days give the numbers present.
+    """
+    place = F.struct("flight_id", "origin", "destination")
+    flown = standardize_legs(legs).groupBy("passenger_id", F.col("flight_day").alias("day"))
+    evenings = flown.agg(F.max_by(F.struct("destination"), place).alias("now"))
+    evenings = evenings.withColumn("was", F.lag("now").over(Window.partitionBy("passenger_id").orderBy("day")))
+    arrives = F.struct(F.col("now.destination").alias("country"), F.lit(1).alias("change"))
+    leaves = F.struct(F.col("was.destination").alias("country"), F.lit(-1).alias("change"))
+    moves = evenings.select("day", F.inline(F.when(F.col("was").isNull(), F.array(arrives)).otherwise(F.array(arrives, leaves))))
+    changes = materialize(moves.groupBy("day", "country").agg(F.sum("change").alias("change")), "country-moves")
+    last_day = F.lit(changes.agg(F.max("day")).first()[0]).cast("date")
+    days = Window.partitionBy("country").orderBy("day")  # one row a day
+    until = F.coalesce(F.date_sub(F.lead("day").over(days), 1), last_day)
+    present = changes.select("country", "day", F.sum("change").over(days).alias("passengers"), until.alias("until"))
+    return present.where("passengers > 0").select(F.explode(F.sequence("day", "until")).alias("day"), "country", "passengers")
+
+
 FLIGHT_LOADS_SQL = """
 SELECT flight_id, COUNT(*) AS rows, COUNT(DISTINCT passenger_id) AS passengers FROM legs GROUP BY 1
 """
@@ -269,3 +337,15 @@ SELECT s.flight_id, o.v AS origin, d.v AS destination, t.v AS flight_day, COUNT(
                         AND s.flight_day IS NOT DISTINCT FROM t.v) AS agreeing_rows
 FROM s LEFT JOIN o USING (flight_id) LEFT JOIN d USING (flight_id) LEFT JOIN t USING (flight_id) GROUP BY 1, 2, 3, 4
 """.replace("{day}", LENIENT_DAY_SQL)
+
+COUNTRY_PRESENCE_SQL = f"""
+WITH s AS (SELECT DISTINCT passenger_id, flight_id, {LENIENT_DAY_SQL} AS day,
+                  nullif(lower(regexp_replace(origin, '^\\s+|\\s+$', '', 'g')), '') AS o,
+                  nullif(lower(regexp_replace(destination, '^\\s+|\\s+$', '', 'g')), '') AS d FROM legs),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY passenger_id, day ORDER BY flight_id DESC, o DESC NULLS LAST,
+                                                  d DESC NULLS LAST) AS k FROM s) WHERE k = 1),
+v AS (SELECT *, lead(day) OVER (PARTITION BY passenger_id ORDER BY day) AS until FROM e),
+t AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM s), (SELECT max(day) FROM s), INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT t.day, v.d AS country, COUNT(*) AS passengers
+FROM t JOIN v ON t.day >= v.day AND (v.until IS NULL OR t.day < v.until) GROUP BY 1, 2
+"""

@@ -20,6 +20,8 @@ from wayfare.session import path_exists
 from wayfare.sources import feeds
 
 LEGS_COLUMNS = ["file_name", "line_no", "passenger_id", "flight_id", "origin", "destination", "flight_date"]
+# Where a loaded legs row comes from: its landed line, as stored, and the delivery of its file.
+LINEAGE_COLUMNS = ["file_name", "line_no", "received_at", "line"]
 PASSENGER_FEED_COLUMNS = ["file_name", "line_no", "passenger_id", "first_name", "last_name", "age", "gender"]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -72,9 +74,11 @@ def ingest_flight_feed(spark: SparkSession, feed: DataFrame, table_dir: str) ->
     """Load flight files not loaded before into ``table_dir``; returns the run id.
 
     Only each file's earliest delivery counts; valid lines go to ``rows``,
-    invalid ones to ``quarantine``.
+    invalid ones to ``quarantine``.  Every row is stored with its landed line
+    and delivery (see :func:`loaded_line_lineage`).
     """
-    return _ingest(spark, feed, table_dir, feeds.FLIGHTS_PREFIX, feeds.flight_feed_lines, LEGS_COLUMNS)
+    columns = list(dict.fromkeys([*LEGS_COLUMNS, *LINEAGE_COLUMNS]))
+    return _ingest(spark, feed, table_dir, feeds.FLIGHTS_PREFIX, feeds.flight_feed_lines, columns)
 
 
 def ingest_passenger_feed(spark: SparkSession, feed: DataFrame, table_dir: str) -> str:
@@ -86,6 +90,11 @@ def ingested_rows(spark: SparkSession, table_dir: str, columns: list[str]) -> Da
     return read_committed(spark, table_dir, "rows").select(*columns)
 
 
+def loaded_line_lineage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """For every legs row that flight loads wrote, the one landed line and delivery it came from."""
+    return ingested_rows(spark, table_dir, [*LINEAGE_COLUMNS, *(c for c in LEGS_COLUMNS if c not in LINEAGE_COLUMNS)])
+
+
 def merge_passenger_files(
     spark: SparkSession, passengers: DataFrame, feed: DataFrame, work_dir: str
 ) -> DataFrame:

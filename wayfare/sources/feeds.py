@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfare.functions.dates import WRITTEN_MONTH_SQL, WRITTEN_YEAR_SQL, written_month, written_year, year_month_label
 from wayfare.operators.graph import spread_join
 
 FLIGHTS_PREFIX = "landing/flights/"
@@ -280,6 +281,26 @@ def late_feed_rows(feed: DataFrame, max_days: int = 62) -> DataFrame:
     )
 
 
+def monthly_count_restatements(feed: DataFrame) -> DataFrame:
+    """How the distinct flights and the lines of each flight month grew with the months in which files came in.
+
+    One row per ``year_month`` (as written) and ``known_month`` in which a line of
+    it arrived: ``flight_count`` and ``legs`` known by the end of that month.  A
+    flight counts from the first month that shows it, so months only add up.
+    """
+    rows = ingest_flight_rows(feed)
+    month = year_month_label(written_year("flight_date"), written_month("flight_date"))
+    per_flight = rows.groupBy(month.alias("year_month"), "flight_id", F.date_format("received_at", "yyyy-MM").alias("known_month"))
+    per_flight = per_flight.agg(F.count(F.lit(1)).alias("legs"))
+    earlier = F.lag("known_month").over(Window.partitionBy("year_month", "flight_id").orderBy("known_month"))
+    arrived = per_flight.withColumn("new", F.when(earlier.isNull(), 1).otherwise(0)).groupBy("year_month", "known_month")
+    arrived = arrived.agg(F.sum("new").alias("new"), F.sum("legs").alias("legs"))
+    so_far = Window.partitionBy("year_month").orderBy("known_month")  # one row a month
+    return arrived.select(
+        "year_month", "known_month", F.sum("new").over(so_far).alias("flight_count"), F.sum("legs").over(so_far).alias("legs")
+    )
+
+
 _FLIGHT_LINES_SQL = """
 t AS (SELECT file_name, line_no, received_at, line, regexp_replace(line, '\\r$', '') AS text FROM {src}
       WHERE starts_with(file_name, 'landing/flights/') AND line_no > 1),
@@ -375,3 +396,15 @@ def _late_sql() -> str:
 
 
 LATE_FEED_ROWS_SQL = _late_sql()
+
+FEED_LINE_LINEAGE_SQL = "WITH " + _FIRST_DELIVERY_SQL + "," + _FLIGHT_LINES_SQL.replace("{src}", "fd") + """
+SELECT file_name, line_no, received_at, line, passenger_id, flight_id, origin, destination, flight_date FROM flv WHERE reason IS NULL
+"""
+
+MONTHLY_COUNT_RESTATEMENTS_SQL = "WITH " + _FIRST_DELIVERY_SQL + "," + _FLIGHT_LINES_SQL.replace("{src}", "fd") + f""",
+v AS (SELECT printf('%04d-%02d', {WRITTEN_YEAR_SQL}, {WRITTEN_MONTH_SQL}) AS year_month,
+             strftime(received_at, '%Y-%m') AS known_month, flight_id FROM flv WHERE reason IS NULL)
+SELECT a.year_month, a.known_month, COUNT(DISTINCT v.flight_id) AS flight_count, COUNT(*) AS legs
+FROM (SELECT DISTINCT year_month, known_month FROM v) a
+JOIN v ON v.year_month = a.year_month AND v.known_month <= a.known_month GROUP BY 1, 2
+"""
