@@ -31,8 +31,8 @@ LENGTH = 200
 DOUBLINGS = 7  # anchors compete in windows of 2**7 starts
 GRAM = LENGTH - (1 << DOUBLINGS) + 1
 FILTER_BITS = 24
-INDEX_BYTES = 1 << 20
-CROWDED = 4096  # different stretches around one anchor that go into one index, at most
+INDEX_BYTES = 1 << 18
+CROWDED = 4096  # different stretches around one anchor that go into one index, at most; under 2**21 bytes with INDEX_BYTES
 SEPARATOR = 0xFF  # in no UTF-8 text
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -61,10 +61,13 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], a, b, grams[anchor], content
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, data, offsets in text_blocks(batch.column("text")):
-            yield pa.RecordBatch.from_pydict({"anchor": stretches(data, offsets)[3].view(np.int64)})
+        keys = batch.column("key").to_numpy()
+        for first, data, offsets in text_blocks(batch.column("text")):
+            text, a, b, anchor, content = stretches(data, offsets)
+            places = {"key": keys[first + text], "start": (a - offsets[text]).astype(np.int32), "size": (b - a).astype(np.int32)}
+            yield pa.RecordBatch.from_pydict(places | {"anchor": anchor.view(np.int64), "content": content.view(np.int64)})
 
 
 class Filter:
@@ -91,26 +94,31 @@ def spot_hash(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mixed(keys.view(np.uint64) * np.uint64(3) + starts.astype(np.uint64))
 
 
-def _places(again: Filter, chosen: Filter | None = None, crowded: Filter | None = None):
-    """Stretches whose anchor passes ``again``; with ``chosen``, those at chosen places outside crowds, with their bytes."""
+def _repeated_places(again: Filter):
+    """The stretches whose anchor passes ``again``, with the hash of their place."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(again.passes(batch.column("anchor").to_numpy().view(np.uint64))))
+            spot = spot_hash(batch.column("key").to_numpy(), batch.column("start").to_numpy())
+            yield batch.append_column("spot", pa.array(spot.view(np.int64)))
+
+    return emit
+
+
+def _bodies(again: Filter, chosen: Filter, crowded: Filter):
+    """The stretches at chosen places outside crowds, with their bytes."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for first, data, offsets in text_blocks(batch.column("text")):
                 text, a, b, anchor, content = stretches(data, offsets)
-                spot = spot_hash(keys[first + text], a - offsets[text])
-                some = again.passes(anchor)
-                if chosen is not None:
-                    some &= chosen.passes(spot) & ~crowded.passes(anchor)
-                text, a, b, anchor, content, spot = (x[some] for x in (text, a, b, anchor, content, spot))
-                row = {"key": keys[first + text], "start": a - offsets[text], "anchor": anchor.view(np.int64)}
-                if chosen is None:
-                    row |= {"size": b - a, "content": content.view(np.int64), "spot": spot.view(np.int64)}
-                else:
-                    row["content"] = content.view(np.int64)
-                    raw = data.tobytes()
-                    row["body"] = pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
+                some = again.passes(anchor) & chosen.passes(spot_hash(keys[first + text], a - offsets[text])) & ~crowded.passes(anchor)
+                text, a, b, anchor, content = (x[some] for x in (text, a, b, anchor, content))
+                row = {"key": keys[first + text], "start": a - offsets[text], "anchor": anchor.view(np.int64), "content": content.view(np.int64)}
+                raw = data.tobytes()
+                row["body"] = pa.array([raw[x:y] for x, y in zip(a.tolist(), b.tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_pydict(row)
 
     return emit
@@ -145,7 +153,7 @@ def one_of_each(texts: DataFrame, again: Filter, chosen: Filter, crowded: Filter
     here, before an anchor's stretches meet in one task, so there are never more
     of them than the anchor has different contents.
     """
-    bodies = texts.mapInArrow(_places(again, chosen, crowded), "key long, start long, anchor long, content long, body binary")
+    bodies = texts.mapInArrow(_bodies(again, chosen, crowded), "key long, start long, anchor long, content long, body binary")
     one = F.min(F.struct("key", "start", "body")).alias("one")
     return bodies.groupBy("anchor", "content").agg(one).select("anchor", "one.*")
 
@@ -154,35 +162,43 @@ class RunLengthIndex:
     """Suffix order of a block of stretches, kept where its Burrows-Wheeler transform starts a new run."""
 
     def __init__(self, data: np.ndarray, starts: np.ndarray):
-        self.data, self.starts = data, starts
-        padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-        key = np.zeros(len(data), np.uint64)
-        for k in range(8):
-            key = (key << np.uint64(8)) | padded[k : k + len(data)]
-        self.ranks, width = [], 8
-        while True:  # ranks by 8, 16, ... 512 bytes; no stretch is longer
-            order = np.argsort(key, kind="stable")
-            rank = np.empty(len(data), np.uint64)
-            rank[order] = np.cumsum(np.append(0, key[order][1:] != key[order][:-1])).astype(np.uint64)
-            self.ranks.append((width, rank))
-            if width == 512:
+        """``data`` has fewer than 2**21 bytes."""
+        self.data, self.starts, size = data, starts, len(data)
+        padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.int64)
+        key = np.zeros(size, np.int64)
+        for k in range(7):
+            key = (key << 8) | padded[k : k + size]
+        order = np.argsort(key)
+        rank, slots, key = np.zeros(size + 1, np.int64), np.arange(size), key[order]
+        self.ranks, width = [], 7
+        while True:  # ranks by 7, 21, 63, 189 and 567 bytes; no stretch is longer
+            # A rank is the first slot of those that are equal so far, counted from 1; 0 is beyond the end.
+            first = np.append(True, key[1:] != key[:-1])
+            rank[order[slots]] = np.maximum.accumulate(np.where(first, slots, 0)) + 1
+            self.ranks.append((width, rank.astype(np.int32)))
+            if width > LENGTH + (1 << DOUBLINGS):
                 break
-            follow = np.zeros(len(data), np.uint64)
-            follow[:-width] = rank[width:] + np.uint64(1)
-            key, width = (rank << np.uint64(32)) | follow, width * 2
+            # Only suffixes that are not alone yet are sorted further, within their slots.
+            slots = slots[~(first & np.append(first[1:], True))]
+            members = order[slots]
+            key = rank[members] << 42
+            for k in (1, 2):
+                key |= rank[np.minimum(members + k * width, size)] << (21 * (2 - k))
+            by = np.argsort(key)
+            order[slots], key, width = members[by], key[by], width * 3
         self.order = order
         self.transform = data[order - 1]
 
     def common(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Length of the common start of suffixes, exact below 512."""
+        """Length of the common start of different suffixes, exact below 567."""
         length, size = np.zeros(len(one), np.int64), len(self.data)
         for width, rank in reversed(self.ranks):
+            for _ in range(2):
+                a, b = np.minimum(one + length, size), np.minimum(two + length, size)
+                length += np.where(rank[a] == rank[b], width, 0)
+        for _ in range(6):
             a, b = np.minimum(one + length, size - 1), np.minimum(two + length, size - 1)
-            length += np.where((rank[a] == rank[b]) & (a != b), width, 0)
-        for _ in range(7):
-            a, b = one + length, two + length
-            same = (np.maximum(a, b) < size) & (self.data[np.minimum(a, size - 1)] == self.data[np.minimum(b, size - 1)])
-            length += same & (length % 8 < 7)
+            length += (self.data[a] == self.data[b]) & (np.maximum(one, two) + length < size)
         return length
 
     def matching_statistics(self) -> np.ndarray:
@@ -273,10 +289,10 @@ def repeated_parts(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
     have none.
     """
     texts = docs.where(F.octet_length("text") >= LENGTH).select("key", "text")
-    anchors = texts.select("text").mapInArrow(_anchors, "anchor long").groupBy("anchor").count()
-    again = Filter(anchors.where("count > 1").select("anchor"))
-    schema = "key long, start long, anchor long, size long, content long, spot long"
-    places = materialize(texts.mapInArrow(_places(again), schema), "repeated-stretches")
+    schema = "key long, start int, size int, anchor long, content long"
+    everywhere = materialize(texts.mapInArrow(_all_stretches, schema), "stretches")
+    again = Filter(everywhere.groupBy("anchor").count().where("count > 1").select("anchor"))
+    places = everywhere.mapInArrow(_repeated_places(again), f"{schema}, spot long")
 
     # Equal stretches repeat as a whole; where an anchor has different ones, one of each is compared.
     contents = materialize(
