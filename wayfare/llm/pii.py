@@ -3,10 +3,9 @@
 Tokens with a digit or an at sign are the nodes.  Neighbours in the text are
 linked, and tokens that repeat or end in the same digits are linked to one
 shared node, so that none is further than two links from another, however many
-there are.  Tokens inside a known format are observed, and so is the same number
-elsewhere in the text: one that is written once as a phone number and later
-without its country code has one label throughout.  Loopy belief propagation
-carries the labels to the rest.
+there are.  Only tokens inside a known format are observed.  Loopy belief
+propagation carries their labels on: a number that is written once as a phone
+number and later without its country code gets one label throughout the text.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ OTHER = len(KINDS)
 LABELS = OTHER + 1
 TRAINING_ROWS = 5_000
 MIN_BELIEF = 0.9
+ALIKE = (0.0, 5.0, 1e6)  # by kind of link, pairs with one label that are believed in before any is counted
 SETTLED = 1e-3  # largest change of a message, in log units, that still counts
 HALVED_EVERY = 50  # rounds after which messages move half as far, so that those that swing settle too
 
@@ -99,12 +99,13 @@ class Graph:
     def __init__(self) -> None:
         self.text, self.start, self.end, self.shape, self.seen, self.label = [], [], [], [], [], []
         self.links: list[tuple[int, int]] = []  # neighbours
-        self.groups: list[list[int]] = []  # tokens alike
+        self.groups: list[tuple[int, list[int]]] = []  # tokens alike, and their kind of link: 1, or 2 for one long number
 
     def add(self, text: int, body: str, tokens: list[tuple[int, int]], spans: list[tuple[int, int, int]]) -> None:
         """Add one text's tokens; spans that overlap a token give what is seen of it (the first kind wins).
 
-        A token's label is what is seen of it, or else of the same number anywhere in the text; -1 is unknown.
+        A token's ``label``, which only training reads, is what is seen of it, or else of the same number anywhere in the
+        text; -1 is unknown.
         """
         by_start, alike, place = sorted((a, b, k) for k, a, b in spans), {}, 0
         for a, b in tokens:
@@ -120,7 +121,7 @@ class Graph:
         self.label += self.seen[len(self.label) :]
         for (key, number), nodes in alike.items():
             if key and len(nodes) > 1:
-                self.groups.append(nodes)
+                self.groups.append((1 + number, nodes))
                 label = min((self.seen[n] for n in nodes if self.seen[n] >= 0), default=-1) if number else -1
                 for node in nodes:
                     self.label[node] = label if self.seen[node] < 0 else self.seen[node]
@@ -150,26 +151,26 @@ def graphs(column: pa.Array) -> Iterator[tuple[Graph, int, list[list[tuple[int,
 def train(sample: DataFrame) -> dict:
     """Potentials from the known formats in ``text``, each factor fitted by itself: counts that stay small.
 
-    How often each look has each label, and how often neighbours and tokens
-    alike have each pair of labels.  Runs in one task on a bounded sample.
+    How often each look has each label, and how often neighbours, tokens alike
+    and equal numbers have each pair of labels.  Runs in one task on a bounded sample.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        looks, pairs = Counter(), np.zeros((2, LABELS, LABELS))
+        looks, pairs = Counter(), np.zeros((3, LABELS, LABELS))
         for batch in batches:
             for graph, _, _ in graphs(batch.column("text")):
                 labels = [OTHER if x < 0 else x for x in graph.label]
                 looks.update(zip(graph.shape, labels, strict=True))
                 for a, b in graph.links:
                     pairs[0, labels[a], labels[b]] += 1
-                for nodes in graph.groups:
+                for kind, nodes in graph.groups:
                     for a, b in zip(nodes, nodes[1:], strict=False):
-                        pairs[1, labels[a], labels[b]] += 1
+                        pairs[kind, labels[a], labels[b]] += 1
         common = [(look, label, n) for (look, label), n in looks.most_common(20_000)]
         yield pa.RecordBatch.from_pydict({"model": [json.dumps({"looks": common, "pairs": pairs.tolist()})]})
 
     row = sample.select("text").repartition(1).mapInArrow(count, "model string").first()
-    return json.loads(row.model) if row else {"looks": [], "pairs": np.zeros((2, LABELS, LABELS)).tolist()}
+    return json.loads(row.model) if row else {"looks": [], "pairs": np.zeros((3, LABELS, LABELS)).tolist()}
 
 
 class Field:
@@ -183,22 +184,28 @@ class Field:
         prior[OTHER] = 1.0
         self.unknown = np.log(prior / prior.sum())
         self.looks = {k: np.log((v + prior) / (v + prior).sum()) for k, v in self.looks.items()}
-        pairs = np.array(model["pairs"]) + np.array([0.5, 0.1])[:, None, None] + np.eye(LABELS) * np.array([0.0, 5.0])[:, None, None]
+        pairs = np.array(model["pairs"]) + np.array([0.5, 0.1, 0.1])[:, None, None] + np.eye(LABELS) * np.array(ALIKE)[:, None, None]
         pairs = pairs + pairs.transpose(0, 2, 1)
         ends = pairs.sum(2, keepdims=True)
         self.links = np.log(pairs * pairs.sum((1, 2), keepdims=True) / (ends * ends.transpose(0, 2, 1)))
-        self.shared = np.log(ends[1, :, 0] / ends[1].sum())
+        self.shared = np.log(ends[:, :, 0] / ends.sum((1, 2))[:, None])
 
     def beliefs(self, graph: Graph) -> np.ndarray:
-        """Probability of each label for each token, once the messages have settled."""
+        """Probability of each label for each token, once the messages have settled.
+
+        The looks of tokens alike are the same evidence again and again, so they count once, at the node they share.
+        """
         count = len(graph.shape)
-        local = np.array([self.looks.get(s, self.unknown) for s in graph.shape] + [self.shared] * len(graph.groups)).reshape(-1, LABELS)
-        label = np.array(graph.label, np.int64)
-        known = np.flatnonzero(label >= 0)
+        local = np.array([self.looks.get(s, self.unknown) for s in graph.shape] + [self.unknown] * len(graph.groups)).reshape(-1, LABELS)
+        for k, (kind, nodes) in enumerate(graph.groups):
+            local[count + k] = local[nodes].mean(0)
+            local[nodes] = self.shared[kind]
+        seen = np.array(graph.seen, np.int64)
+        known = np.flatnonzero(seen >= 0)
         local[known] = -30.0
-        local[known, label[known]] = 0.0
+        local[known, seen[known]] = 0.0
         links = [(a, b, 0) for a, b in graph.links]
-        links += [(count + k, node, 1) for k, nodes in enumerate(graph.groups) for node in nodes]
+        links += [(count + k, node, kind) for k, (kind, nodes) in enumerate(graph.groups) for node in nodes]
         if links:
             a, b, kind = np.array(links).T
             source, target, kind = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([kind, kind])
