@@ -7,11 +7,12 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from wayfare.llm import decontamination
 
 
-@pytest.mark.parametrize("size", range(10, 21))
+@pytest.mark.parametrize("size", range(1, 21))
 def test_items_are_found_wherever_their_words_are_substituted(size):
     words = [f"w{k}" for k in range(size)]
     texts = []
@@ -31,3 +32,12 @@ def test_longest_overlap_matches_trying_every_stretch():
         best = max([(0, 0), *(x for x in stretches if x[1] * 5 >= x[0] * 4)])
         a, b = decontamination.longest_overlap(equal, 0.8 - 1e-9)
         assert (b - a, int(equal[a:b].sum())) == best
+
+
+def test_items_in_several_blocks_are_all_found(spark, monkeypatch):
+    items = [(k, " ".join(f"item{k}word{i}" for i in range(3 + k % 12))) for k in range(40)] + [(90, None), (91, ""), (92, "!?")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame([(k, f"Before, {text}: after") for k, text in items[:40]] + [(99, None), (98, "item")], "doc_id long, text string")
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 1000)
+    found = docs.select("doc_id", F.inline(decontamination.benchmark_overlaps(benchmark, F.col("text")))).collect()
+    assert sorted(map(tuple, found)) == [(k, k, 1, 3 + k % 12, 3 + k % 12) for k in range(40)]

@@ -124,7 +124,10 @@ def test_benchmark_items_are_found_with_substituted_words(spark, odd_docs):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, item), (8, None), (9, ""), (10, "river stone")], "item_id long, text string")
     found = docs.select("doc_id", F.inline(decontamination.benchmark_overlaps(items, F.col("text"))))
-    assert sorted(map(tuple, found.collect())) == [(0, 7, 50, 24, 24), (2, 7, 1, 24, 22)]
+    spoken = [text.lower().split() if text else [] for text in texts]
+    short = [(k, 10, min(i for i in range(len(w)) if w[i : i + 2] == ["river", "stone"]), 2, 2) for k, w in enumerate(spoken) if "river stone" in " ".join(w)]
+    assert short
+    assert sorted(map(tuple, found.collect())) == sorted([(0, 7, 50, 24, 24), (2, 7, 1, 24, 22), *short])
     none = docs.select(F.size(decontamination.benchmark_overlaps(items.where("false"), F.col("text"))).alias("n"))
     assert none.agg(F.max("n")).first()[0] == 0
 

@@ -24,6 +24,16 @@ from wayfare.sources.tables import table_path
 MASKS = ("111111", "1101111", "11110011", "110011011", "110101011")
 MIN_WORDS = 10
 MIN_EQUAL = 0.8
+
+
+def short_masks(size: int) -> tuple[str, ...]:
+    """Masks over all of an item under ``MIN_WORDS`` words: one fits unless more words are substituted than may be."""
+    if size - 1 < MIN_EQUAL * size:
+        return ("1" * size,)
+    third = -(-size // 3)
+    return tuple("".join("0" if k // third == part else "1" for k in range(size)) for part in range(3))
+
+
 BLOCK_CHARS = 32_000_000
 FILTER_BITS = 22
 
@@ -38,7 +48,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def seed_hashes(words: np.ndarray, texts: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions at which the mask's window stays in one text, and the hash of its counted words."""
     at = np.flatnonzero(texts[len(mask) - 1 :] == texts[: max(len(texts) - len(mask) + 1, 0)])
-    total = np.full(len(at), int(mask, 2), np.uint64)
+    total = np.full(len(at), int("1" + mask, 2), np.uint64)
     for k, counts in enumerate(mask):
         if counts == "1":
             total = total * np.uint64(0x9E3779B97F4A7C15) + words[at + k]
@@ -54,23 +64,30 @@ class ItemIndex:
     hashes: np.ndarray
     at: np.ndarray  # word each hash starts at
     maybe: np.ndarray  # by the hash's top bits: whether any item has such a hash
+    masks: tuple[str, ...]  # those that any item was hashed with
 
     @classmethod
     def of(cls, items: pa.Array) -> ItemIndex:
         parts = [(*word_hashes(data, offsets), first) for first, data, offsets in text_blocks(items)]
         words = np.concatenate([np.zeros(0, np.uint64), *(w for w, _, _ in parts)])
         owner = np.concatenate([np.zeros(0, np.int64), *(t + first for _, t, first in parts)])
-        seeds = [seed_hashes(words, owner, mask) for mask in MASKS]
+        sizes = np.bincount(owner, minlength=len(items))
+        used = {mask: sizes >= MIN_WORDS for mask in MASKS}
+        used |= {mask: sizes == size for size in set(sizes[(sizes > 0) & (sizes < MIN_WORDS)].tolist()) for mask in short_masks(size)}
+        seeds = []
+        for mask, having in used.items():
+            at, hashes = seed_hashes(words, owner, mask)
+            seeds.append((at[having[owner[at]]], hashes[having[owner[at]]]))
         hashes, at = np.concatenate([h for _, h in seeds]), np.concatenate([a for a, _ in seeds])
         order = np.argsort(hashes, kind="stable")
         maybe = np.zeros(1 << FILTER_BITS, bool)
         maybe[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return cls(words, np.searchsorted(owner, np.arange(len(items) + 1)), hashes[order], at[order], maybe)
+        return cls(words, np.searchsorted(owner, np.arange(len(items) + 1)), hashes[order], at[order], maybe, tuple(used))
 
     def placements(self, words: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Distinct (text, item, word of the block under the item's first word) rows that share a hash."""
         found = [np.zeros((0, 3), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             at, hashes = seed_hashes(words, texts, mask)
             may = self.maybe[hashes >> np.uint64(64 - FILTER_BITS)]
             at, hashes = at[may], hashes[may]
@@ -122,10 +139,10 @@ def benchmark_overlaps(
     """Test items found in a text column: array of (item_id, first_word, n_words, n_equal), longest per item.
 
     An overlap has ``min_words`` words or the whole item, and at least the share
-    ``min_equal`` of them equal.  Items shorter than the shortest mask (six
-    words) are phrases that any text may hold and are not searched.  Null and
-    empty texts and items overlap nothing.  The items are read in blocks of
-    bounded size, so that any number of them fits; every text meets each block.
+    ``min_equal`` of them equal; so an item of one to four words must occur as it
+    is.  Null and empty texts and items overlap nothing.  The items are indexed
+    in blocks of bounded size, so that any number of them fits; every text meets
+    each block, and the driver holds one at a time.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -138,7 +155,7 @@ def benchmark_overlaps(
         index = ItemIndex.of(block["text"].combine_chunks())
         ids = block["item_id"].to_pylist()
         shared = benchmark.sparkSession.sparkContext.broadcast(
-            (ids, index.words, index.first, index.hashes, index.at, index.maybe)
+            (ids, index.words, index.first, index.hashes, index.at, index.maybe, index.masks)
         )
         found.append(_overlap_udf(shared, schema, min_words, min_equal)(text))
     return found[0] if blocks == 1 else F.concat(*found)
