@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wayfare.llm import decontamination, mixing, quality, secrets, simhash
-from wayfare.session import materialize
+from wayfare.session import materialize, release
 from wayfare.sources.tables import table_path
 
 
@@ -23,15 +23,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group: the one with the smallest id, if any has one.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows that share an id but not a text are documents of their own.
     """
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    named = docs.join(kept, "doc_id").select(docs.columns).withColumn("__row", one).where("__row = 1").drop("__row")
-    return named.unionByName(docs.where("doc_id is null"))
+    row = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text")
+    )
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__row")).distinct()
+    nth = F.row_number().over(Window.partitionBy("__row").orderBy(F.xxhash64(*docs.columns)))
+    return docs.withColumn("__row", row).join(kept, "__row").withColumn("__nth", nth).where("__nth = 1").select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,8 +66,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table; a stage's folder goes once the next is written."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, tables_dir), "corpus-stage")
+        kept = materialize(stage(spark, docs, tables_dir), "corpus-stage")
+        release(docs)
+        docs = kept
     return docs
