@@ -228,6 +228,13 @@ def test_mix_meets_targets_and_repeats_none_too_often(spark, no_docs):
     assert mixing.mix_by_source(no_docs.withColumn("source", F.lit("a"))).count() == 0
 
 
+def test_very_many_sources_are_mixed(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "id % 7 + 1 as size", "array(cast(id div 2 as string)) as sources")
+    mixed, info = mixing.mix(docs)
+    off = mixed.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("taken").alias("taken")).join(info, "source")
+    assert off.where(F.abs(F.col("taken") - F.col("target")) <= 1).count() == 10_000
+
+
 def test_capped_targets_and_cheapest_flow():
     assert mixing.capped_targets([100, 100, 100], [5, 2, 1], 450, 2) == [200.0, pytest.approx(500 / 3), pytest.approx(250 / 3)]
     edges = [["s", "a", 4, 1], ["s", "b", 4, 3], ["a", "x", 9, 0], ["b", "x", 9, 0], ["b", "y", 9, 0], ["x", "t", 5, 0], ["y", "t", 2, 0]]

@@ -75,6 +75,26 @@ def min_cost_flow(edges: list[list], source: Hashable, sink: Hashable) -> list[i
             room[e ^ 1] += amount
 
 
+def separate(patterns: dict[str, list]) -> list[list[str]]:
+    """Patterns in groups that have no source in common."""
+    above: dict[Hashable, Hashable] = {}
+
+    def top(name: Hashable) -> Hashable:
+        while above.setdefault(name, name) != name:
+            above[name] = above[above[name]]
+            name = above[name]
+        return name
+
+    for members in patterns.values():
+        for name in members[1:]:
+            above[top(name)] = top(members[0])
+    groups: dict[Hashable, list[str]] = {}
+    for pattern, members in patterns.items():
+        if members:
+            groups.setdefault(top(members[0]), []).append(pattern)
+    return list(groups.values())
+
+
 def mix(
     docs: DataFrame,
     weights: Sequence[float] = WEIGHTS,
@@ -95,21 +115,28 @@ def mix(
     The second table has ``source``, ``source_size`` and ``target``.
 
     The flow is solved on the driver over sums by pattern, whose number depends
-    on the sources and not on the documents.
+    on the sources and not on the documents.  Patterns that share no source are
+    solved apart, so very many sources that do not overlap take little time.
     """
     marked = docs.select("doc_id", "size", "sources", F.to_json(F.sort_array(F.array_distinct("sources"))).alias("pattern"))
     sums = {r.pattern: r.words for r in marked.groupBy("pattern").agg(F.sum("size").alias("words")).collect() if r.pattern}
     patterns = {p: json.loads(p) for p in sums}
     names = sorted({s for members in patterns.values() for s in members}, key=lambda s: (s is None, s or ""))
-    sizes = [sum(n for p, n in sums.items() if s in patterns[p]) for s in names]
+    held: dict[Hashable, int] = {}
+    for p, members in patterns.items():
+        for s in members:
+            held[s] = held.get(s, 0) + sums[p]
+    sizes = [held[s] for s in names]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share * sum(sums.values()), max_repeats)
-    edges = [["all", ("pattern", p), n, 2 * copy] for p, n in sums.items() for copy in range(max_repeats)]
-    edges += [[("pattern", p), ("source", s), max_repeats * sums[p], 0] for p in sums for s in patterns[p]]
-    edges += [[("source", s), "mix", round(t), 0] for s, t in zip(names, targets, strict=True)]
-    flow = min_cost_flow(edges, "all", "mix")
-    given: dict[str, int] = {}
-    for (_, node, _, _), amount in zip(edges[: len(sums) * max_repeats], flow, strict=False):
-        given[node[1]] = given.get(node[1], 0) + amount
+    wanted = dict(zip(names, map(round, targets), strict=True))
+    given = dict.fromkeys(sums, 0)
+    for group in separate(patterns):
+        edges = [["all", ("pattern", p), sums[p], 2 * copy] for p in group for copy in range(max_repeats)]
+        offers = len(edges)
+        edges += [[("pattern", p), ("source", s), max_repeats * sums[p], 0] for p in group for s in patterns[p]]
+        edges += [[("source", s), "mix", wanted[s], 0] for s in {s: None for p in group for s in patterns[p]}]
+        for (_, node, _, _), amount in zip(edges[:offers], min_cost_flow(edges, "all", "mix"), strict=False):
+            given[node[1]] += amount
 
     spark = docs.sparkSession
     plan = spark.createDataFrame([(p, n, given[p]) for p, n in sums.items()], "pattern string, words long, given long")

@@ -205,7 +205,8 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     """
     reach = 2 * max_bits // len(BLOCKS)
     schema = "anchor long, fp long, home boolean"
-    fps = distinct.select("fp")
+    # Few bytes become many rows here, so the table's few files must not set the number of tasks.
+    fps = distinct.select("fp").repartition(4 * distinct.sparkSession.sparkContext.defaultParallelism, "fp")
     homes = fps.mapInArrow(_anchor_rows(reach, homes_only=True), schema)
     crowded = materialize(
         homes.groupBy("anchor").count().where(F.col("count") > SLICE).select("anchor", F.ceil(F.col("count") / SLICE).alias("slices")),
