@@ -275,9 +275,10 @@ def _crowded_matches(texts: DataFrame, chosen: Filter, crowded: Filter) -> DataF
     """Ranges (key, first, last) of the strings that occur again among the chosen stretches in crowds."""
     schema = "key long, start long, string long"
     counts = texts.mapInArrow(_strings(chosen, crowded), schema).groupBy("string").count()
-    repeated = materialize(counts.where("count > 1").select("string"), "repeated-strings")
+    counts = materialize(counts.where("count > 1"), "repeated-strings")
+    repeated = counts.select("string")
     hits = texts.mapInArrow(_strings(chosen, crowded, Filter(repeated)), schema)
-    found = spread_join(hits, repeated, "string", salts=8)
+    found = spread_join(materialize(hits, "crowded-strings"), repeated, "string", counts=counts.withColumnRenamed("count", "rows"))
     return found.select("key", F.col("start").alias("first"), (F.col("start") + LENGTH).alias("last"))
 
 
@@ -299,7 +300,7 @@ def repeated_parts(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
         places.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min("spot").alias("spot")), "stretch-contents"
     )
     mixed_anchors = materialize(contents.groupBy("anchor").count().where("count > 1"), "mixed-anchors")
-    chosen = Filter(spread_join(contents.select("anchor", "spot"), mixed_anchors.select("anchor"), "anchor", salts=8).select("spot"))
+    chosen = Filter(spread_join(contents.select("anchor", "spot"), mixed_anchors.select("anchor"), "anchor").select("spot"))
     # An anchor belongs to the crowds if it passes this filter, so each is looked at in one way only.
     crowded = Filter(mixed_anchors.where(F.col("count") > crowded_above).select("anchor"))
     bodies = one_of_each(texts, again, chosen, crowded).repartition("anchor").sortWithinPartitions("anchor")
@@ -308,7 +309,8 @@ def repeated_parts(docs: DataFrame, crowded_above: int = CROWDED) -> DataFrame:
         partly = partly.unionByName(_crowded_matches(texts, chosen, crowded))
 
     copied = contents.where("copies > 1").select("content").distinct()
-    wholly = spread_join(places.select("key", "start", "size", "content"), copied, "content", salts=8)
+    counts = contents.groupBy("content").agg(F.sum("copies").alias("rows"))
+    wholly = spread_join(places.select("key", "start", "size", "content"), copied, "content", counts=counts)
     ranges = wholly.select("key", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("last")).unionByName(partly)
     return ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("parts"))
 

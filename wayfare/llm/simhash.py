@@ -238,6 +238,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     labelled = distinct.join(components.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "label", F.coalesce("label", "fp")
     )
+    labelled = materialize(labelled, "labelled-fingerprints")
     first = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = spread_join(labelled.select("fp", "label"), first, "label").select("fp", "component_id")
     return spread_join(marked, groups, "fp").select("doc_id", "fp", "component_id")
