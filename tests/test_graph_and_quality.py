@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import csv
+import os
 
+import pytest
 from helpers import legs_df, passengers_df, rows_of
+from oracle import assert_same
 
+from wayfare import jobs
 from wayfare.functions.countries import is_country_code
-from wayfare.operators import calendar, quality
+from wayfare.operators import calendar, companions, graph, quality, records
 from wayfare.operators.graph import connected_components, spread_join
+from wayfare.plans import ingest
+from wayfare.sources import feeds
 from wayfare.sources.feeds import split_csv, unquote
 
 
@@ -23,13 +29,40 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
 
 
 def test_spread_join_matches_a_plain_join_when_one_key_has_most_rows(spark):
-    left = spark.range(3000).selectExpr("id", "if(id % 10 = 0, id, 7) AS key")
-    right = spark.createDataFrame([(7, "a"), (20, "b")], "key long, name string")
+    left = spark.range(9000).selectExpr("id", "if(id % 10 = 0, id, if(id % 10 = 1, null, 7)) AS key")
+    right = spark.createDataFrame([(7, "a"), (20, "b"), (None, "c")], "key long, name string")
     for how in ("inner", "left", "left_anti"):
         plain = left.join(right, "key", how)
         assert sorted(map(str, spread_join(left, right, "key", how).select(plain.columns).collect())) == sorted(map(str, plain.collect()))
 
 
+def test_only_rows_of_hot_keys_are_copied(spark):
+    left = spark.range(20_000).selectExpr("if(id % 10 = 0, id, 7) AS key")
+    right = spark.range(100).withColumnRenamed("id", "key")
+    copies = graph.copy_hot_rows(right, graph.hot_keys(graph.rows_by_key(left, ["key"]), ["key"]), ["key"])
+    parts = -(-18_000 // graph.HOT_ROWS)
+    assert dict(rows_of(copies.groupBy("key").count())) == {k: parts if k == 7 else 1 for k in range(100)}
+
+
+# Queries that join a passenger, a group or a file that may hold most of a table.
+HOT_JOINS = {
+    "orphan_legs": quality.ORPHAN_LEGS_SQL,
+    "flights_together_distinct": companions.FLIGHTS_TOGETHER_DISTINCT_SQL,
+    "companion_groups": companions.COMPANION_GROUPS_SQL,
+    "passenger_duplicate_candidates": records.PASSENGER_DUPLICATE_CANDIDATES_SQL,
+    "ingest_flight_feed": feeds.INGEST_FLIGHT_FEED_SQL,
+    "merge_passenger_files": ingest.MERGE_PASSENGER_FILES_SQL,
+    "feed_delivery_audit": feeds.FEED_DELIVERY_AUDIT_SQL,
+}
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_results_stay_the_same_when_keys_are_split(spark, tables_root, monkeypatch, name):
+    monkeypatch.setattr(graph, "HOT_ROWS", 20)  # so that many keys of a small table are hot
+    tables = os.path.join(tables_root, "sf0.001")
+    assert_same(getattr(jobs, name)(spark, tables), tables, HOT_JOINS[name])
+
+
 def test_orphans_when_one_unknown_passenger_has_most_legs(spark):
     legs = [(1, 1, "se", "no", "2019-01-01")] * 50 + [(2, 2, "se", "no", "2019-01-01")]
     out = quality.orphan_legs(legs_df(spark, legs), passengers_df(spark, [(2, "A", "B")]))

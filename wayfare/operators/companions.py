@@ -227,9 +227,9 @@ def flights_together_distinct(legs: DataFrame, more_than: int = 3, *, bucket_siz
     passengers with ``more_than`` distinct flights or fewer are dropped
     before pairing.
     """
-    groups = legs.select("flight_id", "passenger_id").distinct()
+    groups = materialize(legs.select("flight_id", "passenger_id").distinct(), "flown")
     eligible = groups.groupBy("passenger_id").agg(F.count(F.lit(1)).alias("__f")).where(F.col("__f") > more_than)
-    groups = groups.join(eligible.select("passenger_id"), "passenger_id", "left_semi").withColumn("n", F.lit(1))
+    groups = spread_join(groups, eligible.select("passenger_id"), "passenger_id").withColumn("n", F.lit(1))
     pairs = weighted_pairs(groups, bucket_size=bucket_size, include_self=False)
     counts = pairs.groupBy("passenger_id_1", "passenger_id_2").agg(F.count(F.lit(1)).alias("flights_together"))
     return counts.where(F.col("flights_together") > more_than).orderBy(
@@ -280,7 +280,7 @@ def companion_groups(legs: DataFrame, more_than: int = 3, *, bucket_size: int =
     """Travel groups: connected components of the companion graph, labelled by their smallest id."""
     labels = connected_components(companion_edges(legs, more_than, bucket_size=bucket_size))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    return spread_join(labels, sizes, "label").select(
         F.col("node").alias("passenger_id"), F.col("label").alias("group_id"), "group_size"
     )
 
@@ -314,7 +314,7 @@ def companion_group_trips(legs: DataFrame, more_than: int = 3, max_gap_days: int
         spread_join(trips, shared, "route").withColumn("member", F.monotonically_increasing_id()), "shared-trips"
     )
     ends = [members.select(F.col("passenger_id").alias(end), "route", F.col("member").alias(f"{end}_member")) for end in ("src", "dst")]
-    links = spread_join(companion_edges(legs, more_than), ends[0], "src").join(ends[1], ["dst", "route"])
+    links = spread_join(materialize(companion_edges(legs, more_than), "companions"), ends[0], "src").join(ends[1], ["dst", "route"])
     groups = connected_components(links.select(F.col("src_member").alias("src"), F.col("dst_member").alias("dst")))
     first = F.min(F.struct("passenger_id", "days", "route.flights")).alias("first")
     found = members.join(groups, members.member == groups.node).groupBy("label").agg(first, F.count(F.lit(1)).alias("group_size"))

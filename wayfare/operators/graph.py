@@ -7,22 +7,49 @@ from pyspark.sql import functions as F
 
 from wayfare.session import materialize, release
 
-SALTS = 32
+HOT_ROWS = 1 << 12  # rows of one key that may meet in a task
+HOT_KEYS = 10_000
+
+
+def rows_by_key(table: DataFrame, keys: list[str]) -> DataFrame:
+    """How many rows (``rows``) each key has."""
+    return table.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with most ``rows``, ``HOT_KEYS`` at most, and the number of parts to cut each into (``__parts``).
+
+    A key that is not among them holds less than one row in ``HOT_KEYS``.
+    """
+    hot = counts.where(F.col("rows") > HOT_ROWS).orderBy(F.desc("rows"), *keys).limit(HOT_KEYS)
+    return hot.select(*keys, F.ceil(F.col("rows") / HOT_ROWS).alias("__parts"))
+
+
+def copy_hot_rows(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """One copy of a row for each part (``__part``) of its key; rows of all other keys stay single."""
+    known = table.join(F.broadcast(hot), keys, "left")
+    last = F.coalesce("__parts", F.lit(1)).cast("long") - 1
+    return known.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("__parts")
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner", salts: int = SALTS
+    left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
     """Join a table whose ``key`` may be one value in a large share of its rows with one row per key.
 
-    Each key's left rows are dealt over ``salts`` parts by a hash of the whole
-    row and the right rows are copied to every part, so one key never meets in
-    a single task.  ``how`` is ``inner``, ``left`` or ``left_anti``.
+    The left rows of a hot key are dealt over several parts by a hash of the
+    whole row, and only the right rows of these keys are copied to every part.
+    ``left`` is read twice, first to count its keys, so it should be a written
+    table or a cheap scan; ``counts`` (``rows`` by key) saves that.  ``how`` is
+    ``inner``, ``left`` or ``left_anti``.
     """
-    dealt = left.withColumn("__part", F.pmod(F.xxhash64(*left.columns), F.lit(salts)))
-    copies = right.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     keys = [key] if isinstance(key, str) else key
-    return dealt.join(copies, [*keys, "__part"], how).drop("__part")
+    hot = hot_keys(rows_by_key(left, keys) if counts is None else counts, keys)
+    known = left.join(F.broadcast(hot), keys, "left")
+    # Null keys match nothing, so they may go anywhere.
+    parts = F.when(F.concat(*(F.col(k).cast("string") for k in keys)).isNull(), 64).otherwise(F.coalesce("__parts", F.lit(1)))
+    dealt = known.withColumn("__part", F.pmod(F.xxhash64(*left.columns), parts.cast("long"))).drop("__parts")
+    return dealt.join(copy_hot_rows(right, hot, keys), [*keys, "__part"], how).drop("__part")
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:

@@ -17,6 +17,7 @@ from wayfare.operators.activity import flights_per_passenger
 from wayfare.operators.companions import weighted_pairs
 from wayfare.operators.graph import spread_join
 from wayfare.operators.sequences import carry_before
+from wayfare.session import materialize
 
 RECORD_FIELDS = ["first_name", "last_name", "age", "gender"]
 PASSENGER_COLUMNS = ["passenger_id", *RECORD_FIELDS]
@@ -153,7 +154,7 @@ def passenger_duplicate_candidates(legs: DataFrame, passengers: DataFrame) -> Da
     """
     shared_names = same_name_passengers(passengers).select("first_key", "last_key")
     named = _named(passengers).distinct().join(shared_names, ["first_key", "last_key"])
-    flown = spread_join(legs.select("passenger_id", "flight_id").distinct(), named, "passenger_id").withColumn("n", F.lit(1))
+    flown = spread_join(materialize(legs.select("passenger_id", "flight_id").distinct(), "flown"), named, "passenger_id").withColumn("n", F.lit(1))
     pairs = weighted_pairs(flown, ("flight_id", "first_key", "last_key"), include_self=False)
     return pairs.groupBy("passenger_id_1", "passenger_id_2").agg(F.count_distinct("flight_id").alias("shared_flights"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfare.operators import records
+from wayfare.operators.graph import spread_join
 from wayfare.session import path_exists
 from wayfare.sources import feeds
 
@@ -109,7 +110,7 @@ def merge_passenger_files(
     ingest_passenger_feed(spark, feed, f"{out}/passenger_feed")
     rows = read_committed(spark, f"{out}/passenger_feed", "rows")
     delivered = _registry(spark, f"{out}/passenger_feed").select("file_name", "received_at")
-    with_time = rows.join(delivered, "file_name")
+    with_time = spread_join(rows, delivered, "file_name")
     latest = with_time.groupBy("passenger_id").agg(
         F.max_by(
             F.struct(*records.RECORD_FIELDS, "file_name"),

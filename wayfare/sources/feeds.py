@@ -87,7 +87,7 @@ def _field(arr: Column, i: int) -> Column:
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
     """Lines of each file's earliest delivery only (smallest ``received_at``)."""
     first = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    return feed.join(first, DELIVERY, "left_semi")
+    return spread_join(feed, first, DELIVERY).select(feed.columns)
 
 
 def _data_lines(feed: DataFrame) -> DataFrame:
