@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.operators import activity, approx, calendar, companions, itineraries, models, quality, records, routes
-from wayfare.plans import erasure, export, ingest, reports
+from wayfare.plans import erasure, export, ingest, merging, reports
 from wayfare.session import materialize, new_output_dir
 from wayfare.sources import csv_io, feeds
 from wayfare.sources.tables import read_feed_lines, read_legs, read_passenger_updates, read_passengers
@@ -372,6 +372,12 @@ def erase_deleted_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def merge_duplicate_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merging.merge_duplicate_passengers(
+        spark, _legs(spark, tables_dir), read_passengers(spark, tables_dir), new_output_dir(spark, "merged-passengers")
+    )
+
+
 # Approximate answers.
 
 

@@ -138,7 +138,7 @@ def _name_key(c: str) -> F.Column:
     return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
-def _named(passengers: DataFrame) -> DataFrame:
+def name_keys(passengers: DataFrame) -> DataFrame:
     """Passenger ids with their name keys, for rows that have both names."""
     return passengers.select(
         "passenger_id", _name_key("first_name").alias("first_key"), _name_key("last_name").alias("last_key")
@@ -153,7 +153,7 @@ def passenger_duplicate_candidates(legs: DataFrame, passengers: DataFrame) -> Da
     Ids meet per flight and name, so a frequent name does not pair all who bear it.
     """
     shared_names = same_name_passengers(passengers).select("first_key", "last_key")
-    named = _named(passengers).distinct().join(shared_names, ["first_key", "last_key"])
+    named = name_keys(passengers).distinct().join(shared_names, ["first_key", "last_key"])
     flown = spread_join(materialize(legs.select("passenger_id", "flight_id").distinct(), "flown"), named, "passenger_id").withColumn("n", F.lit(1))
     pairs = weighted_pairs(flown, ("flight_id", "first_key", "last_key"), include_self=False)
     return pairs.groupBy("passenger_id_1", "passenger_id_2").agg(F.count_distinct("flight_id").alias("shared_flights"))
@@ -162,7 +162,7 @@ def passenger_duplicate_candidates(legs: DataFrame, passengers: DataFrame) -> Da
 def same_name_passengers(passengers: DataFrame) -> DataFrame:
     """Name keys (trimmed, lower-cased first and last name) held by two or more ids."""
     return (
-        _named(passengers).groupBy("first_key", "last_key")
+        name_keys(passengers).groupBy("first_key", "last_key")
         .agg(
             F.count_distinct("passenger_id").alias("ids"),
             F.min("passenger_id").alias("min_id"),
