@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+from helpers import legs_df
 from oracle import duck_rows
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -113,3 +114,34 @@ def test_segments_cover_every_flying_passenger(spark, tables_root):
     seg = jobs.passenger_segments(spark, d)
     assert seg.count() == jobs.flights_per_passenger(spark, d).count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(5))
+
+
+def test_forecast_of_a_held_out_year_beats_the_year_before(spark):
+    # Made-up traffic that grows by two flights a month, with a summer peak and some noise.
+    flights = {m: 30 + 2 * m + (25 if m % 12 in (6, 7) else 0) + (m * 7) % 5 for m in range(60)}
+
+    def day(m: int, last: bool) -> str:
+        return f"{2015 + m // 12}-{m % 12 + 1:02d}-{31 if last and m % 12 == 11 else 10}"
+
+    rows = [(k, 1000 * m + k, "pt", "ma", day(m, k == 0)) for m in range(48) for k in range(flights[m])]
+    forecast = models.monthly_flight_forecast(legs_df(spark, rows)).orderBy("year_month").collect()
+    assert [r["year_month"] for r in forecast] == [f"2019-{m:02d}" for m in range(1, 13)]
+    error = sum(abs(r["flights_forecast"] - flights[48 + k]) for k, r in enumerate(forecast))
+    assert error < 0.25 * sum(abs(flights[36 + k] - flights[48 + k]) for k in range(12))
+
+
+def test_segments_tell_passengers_apart_better_than_a_random_split(spark, tables_root):
+    seg = jobs.passenger_segments(spark, os.path.join(tables_root, "sf0.001")).cache()
+
+    def unexplained(split) -> float:
+        """Share of the features' variance that is left within the groups of a split."""
+        shares = []
+        for feature in models.SEGMENT_FEATURES:
+            total = seg.agg(F.var_pop(feature) * F.count(feature)).first()[0]
+            within = seg.groupBy(split.alias("split")).agg((F.var_pop(feature) * F.count(feature)).alias("v")).agg(F.sum("v"))
+            if total:
+                shares.append(within.first()[0] / total)
+        return sum(shares) / len(shares)
+
+    assert unexplained(F.col("segment")) < 0.75
+    assert unexplained(F.pmod(F.xxhash64("passenger_id"), F.lit(5))) > 0.9

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from itertools import combinations
 
 from helpers import legs_df, rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wayfare.operators import companions, itineraries
+from wayfare.operators import companions, graph, itineraries
 from wayfare.operators.sequences import carry_before, explode_count, top_k_per_group
 
 
@@ -143,3 +145,14 @@ def test_explode_count_splits_large_counts(spark):
     got = explode_count(df, "n", "i", chunk=64)
     assert got.count() == 10_003
     assert got.where("k = 2").agg(F.countDistinct("i"), F.min("i"), F.max("i")).first() == (10_000, 0, 9_999)
+
+
+def test_trios_on_one_large_flight_equal_a_brute_force_loop(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOT_ROWS", 3)
+    rnd = random.Random(8)
+    flown = {(p, f) for p in range(14) for f in range(4) if f == 0 or rnd.random() < 0.6}
+    expected = Counter(trio for f in range(4) for trio in combinations(sorted(p for p, g in flown if g == f), 3))
+    rows = [(p, f, "pt", "ma", "2020-01-02") for p, f in flown]
+    got = rows_of(companions.frequent_trios(legs_df(spark, rows + rows[:9]), more_than=2))
+    assert sorted(got) == sorted((*trio, n) for trio, n in expected.items() if n > 2)
+    assert got

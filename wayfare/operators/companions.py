@@ -338,15 +338,17 @@ def frequent_trios(legs: DataFrame, more_than: int = 3, *, bucket_size: int = DE
     )
     groups = legs.select("flight_id", "passenger_id").distinct().withColumn("n", F.lit(1))
     # Pair occurrences restricted to frequent pairs.
-    occ = (
+    occ = materialize(
         weighted_pairs(groups, bucket_size=bucket_size, include_self=False)
         .select("flight_id", "passenger_id_1", "passenger_id_2")
-        .join(frequent, ["passenger_id_1", "passenger_id_2"], "left_semi")
+        .join(frequent, ["passenger_id_1", "passenger_id_2"], "left_semi"),
+        "frequent-pairs",
     )
     ab = occ.select("flight_id", F.col("passenger_id_1").alias("a"), F.col("passenger_id_2").alias("b"))
     bc = occ.select("flight_id", F.col("passenger_id_1").alias("b"), F.col("passenger_id_2").alias("c"))
     ac = occ.select("flight_id", F.col("passenger_id_1").alias("a"), F.col("passenger_id_2").alias("c"))
-    trios = ab.join(bc, ["flight_id", "b"]).join(ac, ["flight_id", "a", "c"], "left_semi")
+    # On a large flight one middle passenger has very many neighbours, so these are dealt over several tasks.
+    trios = spread_join(ab, bc, ["flight_id", "b"]).join(ac, ["flight_id", "a", "c"], "left_semi")
     counted = trios.groupBy("a", "b", "c").agg(F.count(F.lit(1)).alias("flights"))
     return counted.where(F.col("flights") > more_than).select(
         F.col("a").alias("passenger_id_1"), F.col("b").alias("passenger_id_2"), F.col("c").alias("passenger_id_3"), "flights"

@@ -35,7 +35,7 @@ def copy_hot_rows(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFram
 def spread_join(
     left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner", counts: DataFrame | None = None
 ) -> DataFrame:
-    """Join a table whose ``key`` may be one value in a large share of its rows with one row per key.
+    """Join a table whose ``key`` may be one value in a large share of its rows with one or a few rows per key.
 
     The left rows of a hot key are dealt over several parts by a hash of the
     whole row, and only the right rows of these keys are copied to every part.
