@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfare import jobs
@@ -29,3 +31,15 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     df = spark.range(10_000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
     plan = _plan(top_k_per_group(df, ["g"], [F.desc("v")], 3))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "above_threshold",
+    ],
+)
+def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
+    plan = _plan(getattr(jobs, job)(spark, os.path.join(tables_root, "sf0.001")))
+    assert re.search(r"Exchange hashpartitioning\(owner_id#\d+L, \d+\), REPARTITION", plan)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*other_id#", plan)
