@@ -6,9 +6,11 @@ import os
 import re
 
 import pytest
+from helpers import legs_df
 from pyspark.sql import functions as F
 
 from wayfare import jobs
+from wayfare.operators import itineraries
 from wayfare.operators.sequences import top_k_per_group
 
 
@@ -43,3 +45,18 @@ def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
     plan = _plan(getattr(jobs, job)(spark, os.path.join(tables_root, "sf0.001")))
     assert re.search(r"Exchange hashpartitioning\(owner_id#\d+L, \d+\), REPARTITION", plan)
     assert not re.search(r"Exchange hashpartitioning\([^)]*other_id#", plan)
+
+
+def test_countries_that_a_passenger_never_visited_are_not_shuffled(spark, tables_root):
+    plan = _plan(jobs.longest_run_avoiding_each_country(spark, os.path.join(tables_root, "sf0.001")))
+    above = plan.split("NestedLoopJoin")[0]
+    assert "Exchange" not in above and "SortMergeJoin" not in above
+
+
+def test_itineraries_shuffle_the_legs_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(itineraries, "materialize", lambda df, name: written.append(name) or df)
+    items = itineraries.visit_items(legs_df(spark, [(1, 1, "uk", "fr", "2023-01-02"), (1, 2, "fr", "de", "2023-01-03")]))
+    assert [r.offset for r in items.orderBy("flight_id").collect()] == [0, 2]
+    items.collect()
+    assert written == ["visit-items"] and "ReusedExchange" in _plan(items)

@@ -16,11 +16,10 @@ it equals the previous item's last stop.
 Positions come from :func:`wayfare.operators.sequences.carry_before`, which
 buckets each passenger's sequence by day, so no window partition ever holds
 more than one passenger-day of distinct tuples, however many rows a
-block-booking account has.  The tuples and the finished items are written
-once to the cluster's shared folder and read back
-(:func:`wayfare.session.materialize`): each is read by several branches of the
-plan, so it is computed once, and a lost executor does not replay the passes
-before it.  Everything downstream (visit lists, visit counts,
+block-booking account has.  The finished items are written once to the
+cluster's shared folder and read back (:func:`wayfare.session.materialize`):
+several branches of the plan read them, so they are computed once, and a lost
+executor does not replay the passes before.  Everything downstream (visit lists, visit counts,
 transitions, longest runs) is computed from the items with aggregates and
 closed-form arithmetic.
 """
@@ -41,6 +40,7 @@ from wayfare.session import materialize, release
 
 ORDER_WITHIN_DAY = ["flight_id", "origin", "destination"]
 ITEM_KEYS = ["passenger_id", "day", *ORDER_WITHIN_DAY]
+UNKNOWN_DAY = -(1 << 31)  # sorts before every day
 
 
 def leg_tuples(legs: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -101,9 +101,16 @@ def visit_items(legs: DataFrame, avoid: str | None = None, order_by: Sequence[st
     decides which holds and corrects the running positions of the rest of the
     bucket.
     """
-    tuples = materialize(leg_tuples(legs, order_by), "leg-tuples")
+    if order_by:
+        tuples = materialize(leg_tuples(legs, order_by), "leg-tuples").withColumn("bucket", F.col("day"))
+    else:
+        # Rows are dealt by passenger and day at once, so that counting copies, the windows and the join below
+        # share this one shuffle.  Unknown days have a number too: filters on a null key would differ by branch.
+        days = legs.select("passenger_id", "flight_id", "origin", "destination", lenient_day("flight_date").alias("day"))
+        dealt = days.withColumn("bucket", F.coalesce(F.unix_date("day"), F.lit(UNKNOWN_DAY))).repartition("passenger_id", "bucket")
+        tuples = dealt.groupBy(*ITEM_KEYS, "bucket").agg(F.count(F.lit(1)).alias("copies"))
     sums = ["L"] + (["hits"] if avoid is not None else [])
-    w = Window.partitionBy("passenger_id", "day").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_WITHIN_DAY])
+    w = Window.partitionBy("passenger_id", "bucket").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER_WITHIN_DAY])
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
     local = tuples.withColumn("__prev", F.lag(F.struct(F.col("destination").alias("v"))).over(w))
@@ -121,7 +128,7 @@ def visit_items(legs: DataFrame, avoid: str | None = None, order_by: Sequence[st
 
     order_struct = F.struct(*[F.col(c) for c in ORDER_WITHIN_DAY])
     buckets = tuples.withColumn("__prev", F.lag(F.struct(F.col("destination").alias("v"))).over(w))
-    buckets = buckets.groupBy("passenger_id", "day").agg(
+    buckets = buckets.groupBy("passenger_id", "bucket").agg(
         F.max_by(F.struct(F.col("destination").alias("v")), order_struct).alias("__last"),
         F.min_by(F.col("origin"), order_struct).alias("__first_origin"),
         *[
@@ -130,7 +137,7 @@ def visit_items(legs: DataFrame, avoid: str | None = None, order_by: Sequence[st
         ],
         *[F.sum(F.when(F.col("__prev").isNull(), kept[n] - collapsed[n]).otherwise(F.lit(0))).alias(f"__c_{n}") for n in sums],
     )
-    wd = Window.partitionBy("passenger_id").orderBy("day")
+    wd = Window.partitionBy("passenger_id").orderBy("bucket")
     buckets = buckets.withColumn("__bprev", F.lag("__last").over(wd))
     bucket_dropped = F.col("__bprev").isNotNull() & F.col("__bprev.v").eqNullSafe(F.col("__first_origin"))
     buckets = buckets.withColumn("__bdrop", bucket_dropped)
@@ -141,14 +148,14 @@ def visit_items(legs: DataFrame, avoid: str | None = None, order_by: Sequence[st
     wd_before = wd.rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
         "passenger_id",
-        "day",
+        "bucket",
         "__bprev",
         "__bdrop",
         *[F.col(f"__c_{n}") for n in sums],
         *[F.coalesce(F.sum(f"__adj_{n}").over(wd_before), F.lit(0)).alias(f"__o_{n}") for n in sums],
     )
 
-    joined = local.join(buckets, ["passenger_id", "day"], "inner")
+    joined = local.join(buckets, ["passenger_id", "bucket"], "inner").where("day is not null")
     dropped = F.when(first, F.col("__bdrop")).otherwise(F.col("__prev.v").eqNullSafe(F.col("origin")))
     shape = _item_shape(dropped, avoid)
     prev = F.when(first, F.col("__bprev")).otherwise(F.col("__prev"))
@@ -276,10 +283,11 @@ def journeys(legs: DataFrame) -> DataFrame:
     back.  Returns ``passenger_id``, ``journey_no``, ``origin``,
     ``destination`` and ``legs``.
     """
-    flown = standardize_legs(legs).select("passenger_id", F.col("flight_day").alias("day"), *ORDER_WITHIN_DAY).distinct()
+    flown = standardize_legs(legs).select("passenger_id", F.col("flight_day").alias("day"), *ORDER_WITHIN_DAY)
     # Days that cannot be read come first and share one bucket.
     flown = flown.withColumn("bucket", F.coalesce("day", F.lit("0001-01-01").cast("date")))
-    flown = materialize(flown, "flown-legs")
+    # Dealt once: dropping copies and both passes over a bucket share the shuffle.
+    flown = flown.repartition("passenger_id", "bucket").distinct()
     order = ["day", *ORDER_WITHIN_DAY]
     after = carry_before(flown, ["passenger_id"], "bucket", order, previous={"before": F.struct("day", "origin", "destination")})
     last = F.col("before.v")
@@ -289,7 +297,7 @@ def journeys(legs: DataFrame) -> DataFrame:
         & ~F.col("destination").eqNullSafe(last["origin"])
     )
     starts = F.when(continues, F.lit(0)).otherwise(F.lit(1))
-    marked = materialize(after.select(*flown.columns, starts.alias("starts")), "journey-starts")
+    marked = materialize(after.select(*flown.columns, starts.alias("starts")), "journey-starts").repartition("passenger_id", "bucket")
     numbered = carry_before(marked, ["passenger_id"], "bucket", order, sums={"journeys_before": F.col("starts")})
     place = F.struct(*order)
     return numbered.groupBy("passenger_id", (F.col("journeys_before") + F.col("starts")).alias("journey_no")).agg(
@@ -440,16 +448,25 @@ def itinerary_countries(legs: DataFrame) -> DataFrame:
 def longest_run_avoiding_each_country(legs: DataFrame) -> DataFrame:
     """The longest-run report for every country value at once.
 
-    The output has one row per passenger and country by definition; how the two
-    lists meet is left to the planner, which knows their sizes.
+    The output has one row per passenger and country by definition.  Only the
+    countries that a passenger visited are shuffled, as one list per passenger;
+    all others have the whole itinerary as their run and are added when the
+    lists are written out.
     """
     items = visit_items(legs)
     occ = _occurrences(items).where(F.col("country").isNotNull())
-    stats = _avoid_stats(occ)
-    grid = _totals(items).crossJoin(itinerary_countries(legs))
-    return grid.join(stats, ["passenger_id", "country"], "left").select(
-        "passenger_id", "country", _run_from("total").alias("longest_run")
+    run = F.struct("country", F.greatest("gap", "inner").alias("between"), "last")
+    visited = _avoid_stats(occ).groupBy("passenger_id").agg(F.collect_list(run).alias("visited"))
+    countries = itinerary_countries(legs).agg(F.collect_list("country").alias("countries"))
+    each = _totals(items).join(visited, "passenger_id", "left").crossJoin(F.broadcast(countries))
+    total = F.col("total")
+    seen = F.transform(
+        "visited", lambda v: F.struct(v["country"].alias("country"), F.greatest(v["between"], total - 1 - v["last"]).alias("run"))
     )
+    others = F.array_except("countries", F.coalesce(F.col("visited.country"), F.array().cast("array<string>")))
+    unseen = F.transform(others, lambda c: F.struct(c.alias("country"), total.alias("run")))
+    runs = F.when(F.col("visited").isNull(), unseen).otherwise(F.concat(seen, unseen))
+    return each.select("passenger_id", F.inline(runs)).select("passenger_id", "country", F.col("run").cast("int").alias("longest_run"))
 
 
 def longest_run_distinct_countries(legs: DataFrame, country: str = "uk") -> DataFrame:
