@@ -39,6 +39,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     "job",
     [
         "above_threshold",
+        "companion_counts",
     ],
 )
 def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
