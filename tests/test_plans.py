@@ -44,6 +44,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
         "flights_together_by_year",
         "flights_together_distinct",
         "pair_date_spans",
+        "top_companions",
     ],
 )
 def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
