@@ -53,6 +53,19 @@ def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
     assert not re.search(r"Exchange hashpartitioning\([^)]*other_id#", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "flights_together",
+    ],
+)
+def test_pairs_only_arise_behind_the_shuffle(spark, tables_root, job):
+    """A passenger travels once for each block of passengers, not with a list of companions."""
+    plan = _plan(getattr(jobs, job)(spark, os.path.join(tables_root, "sf0.001")))
+    behind = re.split(r"Exchange hashpartitioning\(owner_id#\d+L, \d+\), REPARTITION", plan)[0]
+    assert "MapInArrow" in behind and "posexplode" not in plan
+
+
 def test_countries_that_a_passenger_never_visited_are_not_shuffled(spark, tables_root):
     plan = _plan(jobs.longest_run_avoiding_each_country(spark, os.path.join(tables_root, "sf0.001")))
     above = plan.split("NestedLoopJoin")[0]
