@@ -57,6 +57,7 @@ def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
     "job",
     [
         "flights_together",
+        "companion_counts",
     ],
 )
 def test_pairs_only_arise_behind_the_shuffle(spark, tables_root, job):
