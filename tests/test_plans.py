@@ -61,6 +61,7 @@ def test_pairs_are_added_up_where_their_lists_arrive(spark, tables_root, job):
         "flights_together_by_year",
         "flights_together_distinct",
         "pair_date_spans",
+        "top_companions",
     ],
 )
 def test_pairs_only_arise_behind_the_shuffle(spark, tables_root, job):
