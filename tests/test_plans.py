@@ -10,7 +10,7 @@ from helpers import legs_df
 from pyspark.sql import functions as F
 
 from wayfare import jobs
-from wayfare.operators import companions, itineraries
+from wayfare.operators import companions, itineraries, models
 from wayfare.operators.sequences import top_k_per_group
 
 
@@ -76,6 +76,12 @@ def test_travel_groups_are_linked_by_pairs_added_up_behind_the_shuffle(spark):
     assert "MapInArrow" in plan and "posexplode" not in plan
 
 
+def test_passenger_features_count_companions_behind_the_shuffle(spark):
+    legs = legs_df(spark, [(1, 1, "uk", "fr", "2023-01-02"), (2, 1, "uk", "fr", "2023-01-02")])
+    plan = _plan(models.passenger_features(legs, spark.createDataFrame([(1, 30)], "passenger_id long, age int")))
+    assert "MapInArrow" in plan and "posexplode" not in plan
+
+
 def test_countries_that_a_passenger_never_visited_are_not_shuffled(spark, tables_root):
     plan = _plan(jobs.longest_run_avoiding_each_country(spark, os.path.join(tables_root, "sf0.001")))
     above = plan.split("NestedLoopJoin")[0]
