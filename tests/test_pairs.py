@@ -56,3 +56,27 @@ def test_companions_of_one_passenger_may_span_several_steps(monkeypatch):
     got = [((2023, int(a), int(b)), (int(f), int(w))) for s in steps for a, b, f, w in zip(*s.values(), strict=True)]
     assert len(steps) > 10 and len(got) == len(dict(got))
     assert dict(got) == {k: v[:2] for k, v in _expected(rows).items()}
+
+
+@pytest.mark.parametrize("bucket_size", [2, 128])
+def test_traits_of_passengers_come_along_with_their_pairs(spark, bucket_size):
+    rows = [(f, p, n, p * 3, -p) for _, f, p, n, *_ in _rows(3)]
+    groups = spark.createDataFrame(rows, "flight_id long, passenger_id long, n long, a long, b long").dropDuplicates(["flight_id", "passenger_id"])
+    totals = pair_totals(groups, traits=["a", "b"], bucket_size=bucket_size, include_self=False)
+    got = totals.select("passenger_id_1", "passenger_id_2", "a_1", "a_2", "b_1", "b_2").collect()
+    assert got and all(tuple(r) == (r[0], r[1], r[0] * 3, r[1] * 3, -r[0], -r[1]) for r in got)
+
+
+def test_only_pairs_that_may_be_foremost_leave_their_task(monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 10)
+    monkeypatch.setattr(pairs, "BEST_AT_ONCE", 50)
+    rows = [(2023, *r[1:]) for r in _rows(4) if r[0] == 2023]
+    flight, ids, n = (np.array([r[i] for r in sorted(rows)]) for i in (1, 2, 3))
+    steps = pairs._foremost(pairs._owned_pairs({"flight": flight, "id": ids, "n": n}, None), 3)
+    got = {(int(a), int(b)) for s in steps for a, b in zip(s["passenger_id_1"], s["passenger_id_2"], strict=True)}
+    shared = defaultdict(list)
+    for (_, a, b), (_, w, *_) in _expected(rows).items():
+        shared[a].append((-w, b))
+        shared[b].append((-w, a))
+    foremost = {(min(a, b), max(a, b)) for a, found in shared.items() for _, b in sorted(found)[:3]}
+    assert foremost <= got and len(got) <= 2 * 3 * len(shared) < len(_expected(rows))

@@ -10,7 +10,7 @@ from helpers import legs_df, rows_of
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wayfare.operators import companions, graph, itineraries
+from wayfare.operators import companions, graph, itineraries, sequences
 from wayfare.operators.sequences import carry_before, explode_count, top_k_per_group
 
 
@@ -140,6 +140,18 @@ def test_top_k_per_group_equals_row_number(spark):
     assert sorted(rows_of(got.select("g", "id", "v", "rank"))) == sorted(rows_of(want))
 
 
+def test_keep_best_leaves_the_first_rows_of_every_group(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "BEST_AT_ONCE", 40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    rnd = random.Random(9)
+    rows = [(rnd.randint(-1, 3), rnd.randint(0, 9) / 4, i) for i in range(700)]
+    one = spark.createDataFrame(rows, "g long, score double, id long").coalesce(1)
+    got = sequences.keep_best(one, "g", "score", "id", 4).collect()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [r for g in range(-1, 4) for r in sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:4]]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_explode_count_splits_large_counts(spark):
     df = spark.createDataFrame([(1, 3), (2, 10_000), (3, 0)], "k long, n long")
     got = explode_count(df, "n", "i", chunk=64)
