@@ -72,6 +72,13 @@ def test_pairs_only_arise_behind_the_shuffle(spark, tables_root, job):
     assert "MapInArrow" in behind and "posexplode" not in plan
 
 
+def test_profiles_never_join_the_pairs(spark):
+    """There are far more pairs than rows, so profiles join the rows that pairs arise from."""
+    legs = legs_df(spark, [(1, 1, "uk", "fr", "2023-01-02"), (2, 1, "uk", "fr", "2023-01-02")])
+    behind = _plan(models.pair_history(legs, models.day_after_last(legs))).split("Exchange hashpartitioning(owner_id#")[0]
+    assert "MapInArrow" in behind and "Join" not in behind
+
+
 def test_travel_groups_are_linked_by_pairs_added_up_behind_the_shuffle(spark):
     plan = _plan(companions.companion_edges(legs_df(spark, [(1, 1, "uk", "fr", "2023-01-02"), (2, 1, "uk", "fr", "2023-01-02")])))
     assert "MapInArrow" in plan and "posexplode" not in plan
